@@ -47,11 +47,11 @@ def salary_attrition_correlation(bi: DataFrame, clean_dims: DataFrame) -> DataFr
         F.grouping_id().alias("_level"),
         F.count(F.lit(1)).cast("long").alias("n"),
         F.corr("x", "y").alias("_r"),
-        F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"),
+        (F.min("x") < F.max("x")).alias("_vx"), (F.min("y") < F.max("y")).alias("_vy"),
     )
     names = _names(clean_dims, "department", "department_id", "department")
     correlation = F.when(
-        (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0) & ~F.isnan("_r"), F.col("_r"))
+        (F.col("n") >= 2) & F.col("_vx") & F.col("_vy") & ~F.isnan("_r"), F.col("_r"))
     out = rolled.join(names, "department_id", "left")
     return out.select(
         F.when(F.col("_level") == 1, "all").otherwise("department").alias("scope"),
