@@ -37,7 +37,8 @@ def termination_reason_breakdown(wide: DataFrame,
 def salary_attrition_correlation(bi: DataFrame, clean_dims: DataFrame) -> DataFrame:
     """Pearson correlation of salary with the leaver flag, overall and per department.
 
-    One rollup computes both levels in a single pass.  The correlation is null
+    One rollup computes both levels in a single pass, from the population
+    covariance and variances (no division can fail).  The correlation is null
     with fewer than two rows or when either variable is constant.
     """
     base = bi.where(F.col("salary").isNotNull()).select(
@@ -46,12 +47,13 @@ def salary_attrition_correlation(bi: DataFrame, clean_dims: DataFrame) -> DataFr
     rolled = base.rollup("department_id").agg(
         F.grouping_id().alias("_level"),
         F.count(F.lit(1)).cast("long").alias("n"),
-        F.corr("x", "y").alias("_r"),
+        F.covar_pop("x", "y").alias("_cov"),
+        F.var_pop("x").alias("_var_x"), F.var_pop("y").alias("_var_y"),
         (F.min("x") < F.max("x")).alias("_vx"), (F.min("y") < F.max("y")).alias("_vy"),
     )
     names = _names(clean_dims, "department", "department_id", "department")
-    correlation = F.when(
-        (F.col("n") >= 2) & F.col("_vx") & F.col("_vy") & ~F.isnan("_r"), F.col("_r"))
+    r = F.try_divide(F.col("_cov"), F.sqrt(F.col("_var_x") * F.col("_var_y")))
+    correlation = F.when((F.col("n") >= 2) & F.col("_vx") & F.col("_vy"), r)
     out = rolled.join(names, "department_id", "left")
     return out.select(
         F.when(F.col("_level") == 1, "all").otherwise("department").alias("scope"),
