@@ -55,12 +55,12 @@ def parse_extract_lines(lines: DataFrame, columns: list[tuple[str, str]] = RAW_C
     parts = F.col("_parts")
     n = len(columns)
     int_positions = [i for i, (_, kind) in enumerate(columns) if kind == "int"]
-    int_parts = F.array(*[parts[i] for i in int_positions])
+    int_parts = F.array(*[F.get(parts, F.lit(i)) for i in int_positions])
     reason = (F.when(F.size(parts) != n, F.lit("field_count"))
               .when(F.exists(int_parts, _bad_integer), F.lit("bad_integer")))
     typed = []
     for i, (name, kind) in enumerate(columns):
-        value = _field_value(parts[i])
+        value = _field_value(F.get(parts, F.lit(i)))
         typed.append((value.try_cast("int") if kind == "int" else value).alias(name))
     return data.select("file_name", "line_no", "line", F.size(parts).cast("int").alias("fields"),
                        reason.alias("reason"), *typed)
