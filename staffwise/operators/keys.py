@@ -6,14 +6,16 @@ table through one task, which a global ``row_number()`` window would do:
 1. range-partition the rows on the sort key (Spark samples the key to place
    the boundaries, so a hot key value is split when ``split_ties`` adds a
    tie-breaker);
-2. sort within each partition and take each row's position in it;
-3. count rows per partition (and group), a table of at most a few rows per
+2. sort within each partition and tag each row with its partition and its
+   position in it;
+3. checkpoint the tagged rows into the session's checkpoint folder: range
+   boundaries come from a random sample, so a recomputation could place rows
+   differently, while the checkpointed tags are plain data that every later
+   read - and any retried task - sees identically;
+4. count rows per partition (and group), a table of at most a few rows per
    partition, and turn the counts into offsets with a small window;
-4. broadcast those offsets - their size is bounded by the partition count -
+5. broadcast those offsets - their size is bounded by the partition count -
    and add them to the positions.
-
-The range shuffle has an explicit partition count, so adaptive execution does
-not coalesce it and both branches see the same partitions.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffwise.session import checkpoint_dir
+
 _PID = "_nr_pid"
 _POS = "_nr_pos"
 _TIE = "_nr_tie"
@@ -44,12 +48,16 @@ def number_rows(df: DataFrame, order_by: list[Column], id_col: str = "id",
         df = df.withColumn(_TIE, F.monotonically_increasing_id())
         keys = keys + [F.col(_TIE).asc()]
     ranged = df.repartitionByRange(n, *keys)
-
-    counts = (
-        ranged.select(F.spark_partition_id().alias(_PID), *group_by)
-        .groupBy(_PID, *group_by)
-        .count()
+    positioned = ranged.sortWithinPartitions(*keys).select(
+        "*",
+        F.spark_partition_id().alias(_PID),
+    ).withColumn(
+        _POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)
     )
+    checkpoint_dir(spark)
+    positioned = positioned.checkpoint(eager=True)
+
+    counts = positioned.groupBy(_PID, *group_by).count()
     earlier_partitions = Window.partitionBy(*group_by).orderBy(_PID).rowsBetween(
         Window.unboundedPreceding, -1)
     if group_by:
@@ -58,24 +66,19 @@ def number_rows(df: DataFrame, order_by: list[Column], id_col: str = "id",
         before_in_partition = F.coalesce(F.sum("count").over(earlier_groups), F.lit(0))
     else:
         before_in_partition = F.lit(0)
+    group_keys = [f"_nr_g{i}" for i in range(len(group_by))]
     offsets = counts.select(
-        _PID, *group_by,
+        F.col(_PID).alias("_nr_opid"), *[F.col(g).alias(k) for g, k in zip(group_by, group_keys)],
         (F.coalesce(F.sum("count").over(earlier_partitions), F.lit(0)) - before_in_partition)
         .cast("long").alias("_nr_offset"),
     )
 
-    positioned = ranged.sortWithinPartitions(*keys).select(
-        "*",
-        F.spark_partition_id().alias(_PID),
-    ).withColumn(
-        _POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)
-    )
-    cond = [positioned[_PID] == offsets[_PID]] + [
-        positioned[g].eqNullSafe(offsets[g]) for g in group_by
+    cond = [F.col(_PID) == F.col("_nr_opid")] + [
+        F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group_by, group_keys)
     ]
     out = positioned.join(F.broadcast(offsets), cond, "inner")
-    keep = [positioned[c] for c in df.columns if c != _TIE]
-    return out.select(*keep, (positioned[_POS] + offsets["_nr_offset"] + 1).alias(id_col))
+    keep = [c for c in df.columns if c != _TIE]
+    return out.select(*keep, (F.col(_POS) + F.col("_nr_offset") + 1).alias(id_col))
 
 
 def key_violations(df: DataFrame, key: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """One run of the workforce model: the chain from raw employees to BI tables.
 
 ``WorkforceModel`` builds each stage once, lazily, from one read of the raw
-extract and one ``as_of``.  The numbered dimensions are materialised
-(checkpointed into the session's checkpoint folder) because the wide table,
-the BI fact and the clean dimensions must all see the same ids, and because
-their size decides how they are joined.
+extract and one ``as_of``.  Row numbering materialises its tagged rows
+(checkpointed into the session's checkpoint folder), so the numbered
+dimensions are fixed once per run: the wide table, the BI fact and the clean
+dimensions all see the same ids, and their real size decides how they are
+joined.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from staffwise.operators import attrition, features, marts, star
 from staffwise.operators.cleaning import clean_employee_fact
 from staffwise.schemas import FACT_COLUMNS, RAW_SCHEMA, WIDE_COLUMNS
-from staffwise.session import checkpoint_dir
 from staffwise.sources import read_table
 
 # The date the base extract describes; jobs default to it so that tenure and
@@ -70,8 +70,7 @@ class WorkforceModel:
     @cached_property
     def numbered_dimensions(self) -> DataFrame:
         """Dense ids per dimension, materialised once for the whole run."""
-        checkpoint_dir(self.spark)
-        return star.numbered_dimensions(self.members).checkpoint(eager=True)
+        return star.numbered_dimensions(self.members)
 
     @cached_property
     def clean_dimensions(self) -> DataFrame:
