@@ -33,9 +33,26 @@ def _calendar_date(year: Column, month: Column, day: Column) -> Column:
     return F.when(year >= 1, F.try_to_date(text, "yyyy-M-d"))
 
 
+def _date_sql(name: str) -> str:
+    """The parser as SQL text over column ``name``; built once, parsed by Spark in one call."""
+    text = f"trim(`{name}`)"
+    fields = [f"try_cast(regexp_extract({text}, r'{DATE_FIELDS_PATTERN}', {i}) AS INT)"
+              for i in (1, 2, 3)]
+
+    def calendar(y: str, m: str, d: str) -> str:
+        return (f"CASE WHEN {y} >= 1 THEN try_to_date(format_string('%04d-%d-%d', {y}, {m}, {d}),"
+                f" 'yyyy-M-d') END")
+
+    a, b, c = fields
+    return (f"CASE WHEN {text} RLIKE r'{DATE_FIELDS_PATTERN}' THEN coalesce("
+            f"{calendar(c, a, b)}, {calendar(a, b, c)}, {calendar(c, b, a)}) END")
+
+
 def parse_mixed_date(col: Column | str) -> Column:
     """Parse date text month first, then year first, then day first; null when nothing fits."""
-    text = F.trim(F.col(col) if isinstance(col, str) else col)
+    if isinstance(col, str):
+        return F.expr(_date_sql(col))
+    text = F.trim(col)
     a, b, c = [
         F.regexp_extract(text, DATE_FIELDS_PATTERN, i).try_cast("int") for i in (1, 2, 3)
     ]

@@ -8,6 +8,7 @@ chains them and numbers the rows.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,21 +118,24 @@ def age_at_hire(birth: Column, hire: Column) -> Column:
     return F.floor(F.datediff(hire, birth).cast("double") / F.lit(365.25)).cast("long")
 
 
-def clean_columns(raw: DataFrame, as_of=None) -> DataFrame:
-    """All fact columns except the row ids, one row per raw row.
+@lru_cache(maxsize=32)
+def _clean_expressions(as_of_key: str | None) -> tuple[tuple[Column, ...], tuple[Column, ...]]:
+    """The two projections of the clean step, built once per run date.
 
-    Dates are parsed once in a first projection and reused by tenure and age.
+    Column expressions are unresolved, so one built list serves every plan;
+    building them costs many round trips to the JVM.
     """
-    run_date = as_of_column(as_of)
-    parsed = raw.select(
-        "*",
+    return _build_clean_expressions(as_of_column(as_of_key))
+
+
+def _build_clean_expressions(run_date: Column) -> tuple[tuple[Column, ...], tuple[Column, ...]]:
+    parse = (
         parse_mixed_date("dob").alias("_dob"),
         parse_mixed_date("dateofhire").alias("_hire"),
         parse_mixed_date("dateoftermination").alias("_term"),
     )
     days, years = tenure(F.col("_hire"), F.col("_term"), run_date)
-    out = parsed.select(
-        *[c for c in raw.columns if c not in RAW_NAMES],
+    out = (
         trim_spaces("employee_name").alias("employee_name"),
         trim_spaces("empid").alias("employee_id"),
         trim_spaces("racedesc").alias("racedesc"),
@@ -163,7 +167,21 @@ def clean_columns(raw: DataFrame, as_of=None) -> DataFrame:
         F.col("dateofhire").alias("dateofhire_raw"),
         F.col("dateoftermination").alias("dateoftermination_raw"),
     )
-    return out
+    return parse, out
+
+
+def clean_columns(raw: DataFrame, as_of=None) -> DataFrame:
+    """All fact columns except the row ids, one row per raw row.
+
+    Dates are parsed once in a first projection and reused by tenure and age.
+    """
+    if isinstance(as_of, Column):
+        parse, out = _build_clean_expressions(as_of)
+    else:
+        parse, out = _clean_expressions(None if as_of is None else str(as_of))
+    parsed = raw.select("*", *parse)
+    extra = [c for c in raw.columns if c not in RAW_NAMES]
+    return parsed.select(*extra, *out)
 
 
 def raw_row_order(columns: list[str] = RAW_NAMES) -> list[Column]:

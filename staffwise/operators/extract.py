@@ -15,6 +15,8 @@ with a reason instead of aborting the load:
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,22 @@ def _bad_integer(raw: Column) -> Column:
     return value.isNotNull() & ~(value.rlike(INTEGER_TEXT) & value.try_cast("int").isNotNull())
 
 
+@lru_cache(maxsize=8)
+def _parse_expressions(columns: tuple[tuple[str, str], ...]) -> tuple[Column, ...]:
+    """Output expressions over the split parts, built once per column layout."""
+    parts = F.col("_parts")
+    n = len(columns)
+    int_positions = [i for i, (_, kind) in enumerate(columns) if kind == "int"]
+    int_parts = F.array(*[F.get(parts, F.lit(i)) for i in int_positions])
+    reason = (F.when(F.size(parts) != n, F.lit("field_count"))
+              .when(F.exists(int_parts, _bad_integer), F.lit("bad_integer")))
+    typed = []
+    for i, (name, kind) in enumerate(columns):
+        value = _field_value(F.get(parts, F.lit(i)))
+        typed.append((value.try_cast("int") if kind == "int" else value).alias(name))
+    return (F.size(parts).cast("int").alias("fields"), reason.alias("reason"), *typed)
+
+
 def parse_extract_lines(lines: DataFrame, columns: list[tuple[str, str]] = RAW_COLUMNS
                         ) -> DataFrame:
     """Parse every data line; adds ``fields``, ``reason`` (null for good lines) and typed columns.
@@ -52,18 +70,7 @@ def parse_extract_lines(lines: DataFrame, columns: list[tuple[str, str]] = RAW_C
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     data = lines.where((F.col("line_no") != 1) & (text != "")).select(
         "file_name", "line_no", "line", F.split(text, FIELD_SEPARATOR, -1).alias("_parts"))
-    parts = F.col("_parts")
-    n = len(columns)
-    int_positions = [i for i, (_, kind) in enumerate(columns) if kind == "int"]
-    int_parts = F.array(*[F.get(parts, F.lit(i)) for i in int_positions])
-    reason = (F.when(F.size(parts) != n, F.lit("field_count"))
-              .when(F.exists(int_parts, _bad_integer), F.lit("bad_integer")))
-    typed = []
-    for i, (name, kind) in enumerate(columns):
-        value = _field_value(F.get(parts, F.lit(i)))
-        typed.append((value.try_cast("int") if kind == "int" else value).alias(name))
-    return data.select("file_name", "line_no", "line", F.size(parts).cast("int").alias("fields"),
-                       reason.alias("reason"), *typed)
+    return data.select("file_name", "line_no", "line", *_parse_expressions(tuple(columns)))
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:

@@ -12,9 +12,7 @@ from staffwise.sources import read_table
 
 def read_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drop-file lines of ``data_dir`` in their declared schema."""
-    lines = read_table(spark, data_dir, "extract_lines")
-    return lines.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                          for f in EXTRACT_LINES_SCHEMA.fields])
+    return read_table(spark, data_dir, "extract_lines", schema=EXTRACT_LINES_SCHEMA)
 
 
 def ingest_extract_drops(spark: SparkSession, data_dir: str) -> DataFrame:

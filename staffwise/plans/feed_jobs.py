@@ -14,8 +14,7 @@ from staffwise.sources import read_table
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee record feed of ``data_dir`` in its declared schema."""
-    feed = read_table(spark, data_dir, "employee_feed")
-    return feed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields])
+    return read_table(spark, data_dir, "employee_feed", schema=FEED_SCHEMA)
 
 
 def current_employees_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,7 @@ DEFAULT_AS_OF = "2023-12-31"
 
 def read_raw_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw employee extract of ``data_dir``, in its declared 36-column schema."""
-    raw = read_table(spark, data_dir, "raw_employees")
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
+    return read_table(spark, data_dir, "raw_employees", schema=RAW_SCHEMA)
 
 
 def event_table(fact: DataFrame) -> DataFrame:
