@@ -68,8 +68,12 @@ def parse_extract_lines(lines: DataFrame, columns: list[tuple[str, str]] = RAW_C
     when the optimizer pushes it below the projection.
     """
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    # The split comes out of a one-element explode: a filter on the parsed
+    # columns cannot be pushed below a generator, so each line is split once
+    # instead of once per reference to its parts.
     data = lines.where((F.col("line_no") != 1) & (text != "")).select(
-        "file_name", "line_no", "line", F.split(text, FIELD_SEPARATOR, -1).alias("_parts"))
+        "file_name", "line_no", "line",
+        F.explode(F.array(F.split(text, FIELD_SEPARATOR, -1))).alias("_parts"))
     return data.select("file_name", "line_no", "line", *_parse_expressions(tuple(columns)))
 
 
