@@ -15,8 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from staffwise.schemas import RAW_SCHEMA
@@ -102,14 +101,14 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Overwrite the Parquet table at ``path`` with ``df``; return the rows written.
 
-    The count is observed while writing, so the data is not scanned twice.
+    The count is read back from the written files' footers, so the data is not
+    recomputed to count it.
     """
-    obs = Observation("rows_written")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    return df.sparkSession.read.parquet(path).count()
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
@@ -117,12 +116,10 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
 
     Text is written untrimmed, empty text as ``""`` and null as an empty field,
     and quotes inside text are doubled.  ``single_file`` gathers small tables
-    (dimensions, monthly series) into one part file.
+    (dimensions, monthly series) into one part file.  The row count is read
+    back from the written export.
     """
-    obs = Observation("rows_exported")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if single_file:
-        out = out.coalesce(1)
+    out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
         .option("header", True)
@@ -132,7 +129,7 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return int(obs.get["rows"])
+    return read_csv_export(df.sparkSession, path, df.schema).count()
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
