@@ -3,8 +3,8 @@
 ``rebuild_workforce_model`` reads the raw extract once, writes the clean fact
 and every later table as Parquet (replacing earlier runs), reads each stored
 table back for the next stage - which cuts lineage and gives the planner real
-sizes - and finally writes the eight CSV exports.  Row counts are read back
-while writing, so no table is scanned twice to count it.
+sizes - and finally writes the eight CSV exports.  Row counts come from the
+written files (Parquet footers), so no stage is recomputed to count it.
 """
 
 from __future__ import annotations
