@@ -25,6 +25,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from staffwise.llm.hashing import BASE_INVERSE, mixed, powers, running_sums, text_slices
 from staffwise.llm.suffix_arrays import BLOCK_BYTES, equal_windows
@@ -256,7 +257,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     return joined.mapInArrow(_kept, f"{schema}, kept binary")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def whole_characters(data: pd.Series) -> pd.Series:
     """Text of bytes, without the remains of characters that a cut has divided."""
     return data.map(lambda x: None if x is None else bytes(x).decode(errors="ignore"))
