@@ -17,6 +17,7 @@ Every bound is exact, so that no two similar texts end up in different component
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.llm.hashing import shingle_sets, text_slices
-from staffwise.llm.tables import column, connected_components, repeated_keys, stored
+from staffwise.llm.tables import column, connected_components, filtered_before_shuffles, repeated_keys, stored
 
 PERCENT = 75
-LEADER_SEEDS = 4
+LEADER_SEEDS = 3
 GROUP_SIZE = 32
 
 
@@ -37,39 +38,41 @@ def _needed(size, percent: int):
     return (size * percent + 99) // 100
 
 
+def _digest(shingles: np.ndarray) -> bytes:
+    """Sixteen bytes that tell sets of sorted hashes apart."""
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
+def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = column(batch, 0)
+        for row, offsets, data in text_slices(batch.column(1)):
+            sets = list(shingle_sets(offsets, data))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[row:row + len(sets)]), pa.array([len(x) for x in sets], pa.int64()),
+                                              pa.array([_digest(x) for x in sets], pa.binary())], names=["doc_id", "n_shingles", "digest"])
+
+
 def _first_shingles(percent: int):
+    """(key, owner): the first shingles of each set, which the start of its digest stands for."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = column(batch, 0)
-            for row, offsets, data in text_slices(batch.column(1)):
+            for _, offsets, data in text_slices(batch.column(0)):
                 sets = list(shingle_sets(offsets, data))
                 sizes = np.array([len(x) for x in sets])
                 lengths = np.minimum(sizes, sizes - _needed(sizes, percent) + np.maximum(1, sizes // 16))
                 keys = np.concatenate([x[:n] for x, n in zip(sets, lengths.tolist())]).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(np.repeat(ids[row:row + len(sets)], lengths)),
-                     ], names=["key", "owner"])
+                owners = np.array([int.from_bytes(_digest(x)[:8], "big", signed=True) for x in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.repeat(owners, lengths))], names=["key", "owner"])
     return emit
 
 
 def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, wanted = column(batch, 0), column(batch, 2)
+        ids = column(batch, 0)
         for row, offsets, data in text_slices(batch.column(1)):
             sets = list(shingle_sets(offsets, data))
-            own = slice(row, row + len(sets))
-            digests = [hash_of_set(x) if w else None for x, w in zip(sets, wanted[own].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[own]), pa.array([len(x) for x in sets], pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array([x.view(np.int64) if w else None for x, w in zip(sets, wanted[own].tolist())], pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "digest", "shingles"])
-
-
-def hash_of_set(values: np.ndarray) -> bytes:
-    """Sixteen bytes that tell sets of sorted hashes apart."""
-    import hashlib
-
-    return hashlib.blake2b(values.tobytes(), digest_size=16).digest()
+            owners = np.repeat(ids[row:row + len(sets)], [len(x) for x in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), pa.array(owners)], names=["key", "owner"])
 
 
 def _similar(percent: int):
@@ -97,64 +100,63 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
 
-    first = repeated_keys(documents.mapInArrow(_first_shingles(percent), "key long, owner long"))
-    hits = stored(first.groupBy(F.col("owner").alias("doc_id")).agg(F.count("*").alias("hits")), "shingle-hits")
-    wanted = documents.join(hits, "doc_id", "left").select("doc_id", "text", F.col("hits").isNotNull().alias("wanted"))
-    profile = stored(wanted.mapInArrow(_all_shingles, "doc_id long, n_shingles long, digest binary, shingles array<long>"), "shingles")
+    profiles = stored(documents.mapInArrow(_profiles, "doc_id long, n_shingles long, digest binary"), "profiles")
+    equal = stored(profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n")), "equal-sets")
 
-    # sizes are known now: a set of n needs this many of its first shingles elsewhere
-    smallest_share = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n_shingles") * percent / 100) / 16))
-    left = profile.where("digest is not null").join(hits, "doc_id").where(F.col("hits") >= smallest_share)
-    alike = stored(left.groupBy("digest").agg(F.min("doc_id").alias("id")), "equal-sets")
-    copies = left.select("doc_id", "digest").join(alike, "digest").select("doc_id", "id")
-    distinct = profile.join(alike.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    first = repeated_keys(documents.select("text").mapInArrow(_first_shingles(percent), "key long, owner long"), by_others=True)
+    hits = first.groupBy("owner").agg(F.count("*").alias("hits"))
+    start = F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("long")
+    # a similar set has at least this many of its first shingles in common with a set of n
+    common = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 16))
+    left = stored(equal.select("id", "n", start.alias("owner")).join(hits, "owner").where(F.col("hits") >= common).select("id", "n"), "sets-left")
 
-    shared = repeated_keys(distinct.select(F.explode("shingles").alias("key"), F.col("doc_id").alias("owner")))
-    per_text = shared.groupBy("owner").agg(F.sort_array(F.collect_list(F.struct("copies", "key"))).alias("found"))
-    sizes = profile.select(F.col("doc_id").alias("owner"), F.col("n_shingles").alias("n"))
-    sets = stored(per_text.join(sizes, "owner").where(100 * F.size("found") >= percent * F.col("n"))
-                  .select(F.col("owner").alias("id"), "n", F.col("found.key").alias("shingles")), "candidate-sets")
+    with filtered_before_shuffles(documents.sparkSession):
+        texts = documents.join(left.where("n > 0").select(F.col("id").alias("doc_id")), "doc_id")
+        shared = repeated_keys(texts.select("doc_id", "text").mapInArrow(_all_shingles, "key long, owner long"))
+        found = shared.groupBy(F.col("owner").alias("id")).agg(F.sort_array(F.collect_list(F.struct("copies", "key"))).alias("found"))
+        sets = stored(found.join(left, "id").where(100 * F.size("found") >= percent * F.col("n"))
+                      .select("id", "n", F.col("found.key").alias("shingles")), "candidate-sets")
 
-    links = _links(sets, percent)
-    components = connected_components(links).withColumnRenamed("id", "rep")
-    found = copies.withColumnRenamed("id", "rep").join(components, "rep", "left").select(
-        "doc_id", F.coalesce("component", "rep").alias("component_id"))
-    return profile.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    components = connected_components(_links(sets, percent))
+    groups = equal.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
+    return profiles.join(stored(groups, "set-components"), "digest", "left").select(
+        "doc_id", "n_shingles", F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), "doc_id").alias("component_id"))
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect what all links between the sets connect."""
-    seeds = F.explode(F.array(*(F.struct(F.lit(s).alias("seed"), F.array_min(F.transform("shingles", lambda k, s=s: F.xxhash64(k, F.lit(s)))).alias("least"))
-                                for s in range(LEADER_SEEDS))))
-    keys = stored(sets.select("id", seeds.alias("k")).select("id", "k.seed", "k.least"), "smallest-shingles")
+    least = [F.struct(F.lit(s).alias("seed"), F.array_min(F.transform("shingles", lambda k, s=s: F.xxhash64(k, F.lit(s)))).alias("least"))
+             for s in range(LEADER_SEEDS)]
+    keys = stored(sets.select("id", F.explode(F.array(*least)).alias("k")).select("id", "k.seed", "k.least"), "smallest-shingles")
     leaders = stored(keys.groupBy("seed", "least").agg(F.min("id").alias("b")), "leaders")
     stars = keys.join(leaders, ["seed", "least"]).where("id <> b").select(F.col("id").alias("a"), "b").distinct()
     star_links = stored(_verified(stars, sets, percent), "leader-links")
     parts = stored(connected_components(star_links), "parts")
 
+    # groups are the blocks of each part
+    grouped = sets.select("id").join(parts, "id", "left").select("id", F.coalesce("component", "id").alias("part"))
+    grouped = stored(grouped, "parts-of-sets")
+    blocks = stored(grouped.groupBy("part").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("blocks")), "blocks")
+    grouped = stored(grouped.join(blocks, "part").select("id", "part", F.pmod(F.xxhash64("id"), "blocks").alias("block")), "groups")
+
     # the rarest shingles come first in each set, after those that occur once and match nothing
-    grouped = sets.join(parts, "id", "left").select(
-        "id", "n", "shingles", F.coalesce("component", "id").alias("part"))
-    counts = grouped.groupBy("part").agg(F.count("*").alias("members"))
-    grouped = stored(grouped.join(counts, "part").withColumn(
-        "block", F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / GROUP_SIZE))).drop("members"), "grouped-sets")
     free = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shingles"))
-    prefixes = grouped.select("id", "part", "block", F.explode(F.slice("shingles", F.lit(1), F.greatest(F.lit(0), free).cast("int"))).alias("key"))
+    prefixes = sets.select("id", F.explode(F.slice("shingles", F.lit(1), F.greatest(F.lit(0), free).cast("int"))).alias("key")).join(grouped, "id")
+    prefixes = stored(prefixes, "first-shingles")
     split = prefixes.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("key")
     prefixes = stored(prefixes.join(split, "key"), "matrix")
     matrix = prefixes.select("key", F.col("part").alias("group_part"), F.col("block").alias("group_block")).distinct()
     asked = stored(prefixes.join(matrix, "key").where("part <> group_part")
                    .select(F.col("id").alias("a"), "group_part", "group_block").distinct(), "group-queries")
 
-    group = [F.col("part").alias("group_part"), F.col("block").alias("group_block")]
-    members = grouped.join(asked.select(F.col("group_part").alias("part"), F.col("group_block").alias("block")).distinct(), ["part", "block"], "left_semi")
-    unions = members.groupBy(*group).agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union"))
-    query = sets.select(F.col("id").alias("a"), F.col("n"), F.col("shingles"))
-    opened = asked.join(query, "a").join(unions, ["group_part", "group_block"]).where(
-        100 * F.size(F.array_intersect("shingles", "union")) >= percent * F.col("n")).select("a", "group_part", "group_block")
-    pairs = opened.join(members.select(*group, F.col("id").alias("b")), ["group_part", "group_block"])
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    group = ["group_part", "group_block"]
+    members = grouped.select(F.col("id").alias("b"), F.col("part").alias("group_part"), F.col("block").alias("group_block"))
+    members = stored(members.join(asked.select(*group).distinct(), group, "left_semi"), "asked-groups")
+    unions = members.join(sets.select(F.col("id").alias("b"), "shingles"), "b").groupBy(*group).agg(
+        F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union"))
+    opened = asked.join(sets.select(F.col("id").alias("a"), "n", "shingles"), "a").join(unions, group).where(
+        100 * F.size(F.array_intersect("shingles", "union")) >= percent * F.col("n")).select("a", *group)
+    pairs = opened.join(members, group).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return star_links.union(_verified(pairs, sets, percent))
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.session import scratch_path
@@ -28,9 +29,11 @@ def column(batch: pa.RecordBatch, index: int) -> np.ndarray:
     return batch.column(index).to_numpy(zero_copy_only=False)
 
 
-def repeated_keys(rows: DataFrame) -> DataFrame:
+def repeated_keys(rows: DataFrame, by_others: bool = False) -> DataFrame:
     """Of rows (key, owner), those whose key has several rows, with the number as ``copies``.
 
+    by_others: keys whose rows all have the same owner go as well.
+
     Each partition of keys is sorted as a whole in numpy; ``spark.sql.shuffle.partitions``
     bounds its size.
     """
@@ -44,8 +47,10 @@ def repeated_keys(rows: DataFrame) -> DataFrame:
         keys, owners = keys[order], owners[order]
         starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
         copies = np.diff(np.append(starts, len(keys)))
-        copies = np.repeat(copies, copies)
         kept = copies > 1
+        if by_others:
+            kept = np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts)
+        kept, copies = np.repeat(kept, copies), np.repeat(copies, copies)
         keys, owners, copies = keys[kept], owners[kept], copies[kept]
         for i in range(0, len(keys), 1 << 17):
             yield pa.RecordBatch.from_arrays([pa.array(x[i:i + (1 << 17)]) for x in (keys, owners, copies)],
@@ -54,6 +59,21 @@ def repeated_keys(rows: DataFrame) -> DataFrame:
     return rows.select("key", "owner").repartition("key").mapInArrow(count, "key long, owner long, copies long")
 
 
+@contextmanager
+def filtered_before_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop rows without a partner before it shuffles them for a join.
+
+    It does so by itself for scans of 10 GB or more, with a Bloom filter of limited size.
+    """
+    name = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "0")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def is_empty(df: DataFrame) -> bool:
     return not df.take(1)
 
