@@ -8,9 +8,9 @@ of its own shingles occur in that union.  Three steps keep the matrix small.
    first shingles must hold a known number that also occur elsewhere, or nothing can
    be similar enough.  Most texts end here, at the price of a third of their shingles.
 2. The rest is tested with all shingles, and shingles that occur once are dropped.
-3. Texts with a common smallest shingle link to the first of them where they are
+3. Texts with a common smallest shingle link to one or few of them where they are
    similar.  The parts connected so far are the groups, cut into blocks; a text
-   looks only for groups of other parts, since more links inside a part change nothing.
+   looks only for groups of larger parts, since more links inside a part change nothing.
 
 Every bound is exact, so that no two similar texts end up in different components.
 """
@@ -22,14 +22,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.llm.hashing import shingle_sets, text_slices
 from staffwise.llm.tables import column, connected_components, filtered_before_shuffles, repeated_keys, stored
 
 PERCENT = 75
-LEADER_SEEDS = 3
+LEADER_SEEDS = 4
 GROUP_SIZE = 32
 
 
@@ -75,18 +75,17 @@ def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), pa.array(owners)], names=["key", "owner"])
 
 
-def _similar(percent: int):
-    """Condition on rows with shingles x, y (those that occur elsewhere too) and set sizes nx, ny."""
-    both = F.size(F.array_intersect("x", "y"))
-    return 100 * both >= percent * (F.col("nx") + F.col("ny") - both)
+def _similar(percent: int, x: Column, nx: Column, y: Column, ny: Column) -> Column:
+    """Whether sets of sizes nx and ny are similar; x and y hold what also occurs elsewhere."""
+    both = F.size(F.array_intersect(x, y))
+    return (100 * nx >= percent * ny) & (100 * ny >= percent * nx) & (100 * both >= percent * (nx + ny - both))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of similar sets."""
     x = sets.select(F.col("id").alias("a"), F.col("n").alias("nx"), F.col("shingles").alias("x"))
     y = sets.select(F.col("id").alias("b"), F.col("n").alias("ny"), F.col("shingles").alias("y"))
-    close = (100 * F.col("nx") >= percent * F.col("ny")) & (100 * F.col("ny") >= percent * F.col("nx"))
-    return pairs.join(x, "a").join(y, "b").where(close).where(_similar(percent)).select("a", "b")
+    return pairs.join(x, "a").join(y, "b").where(_similar(percent, *map(F.col, ("x", "nx", "y", "ny")))).select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -115,7 +114,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
         shared = repeated_keys(texts.select("doc_id", "text").mapInArrow(_all_shingles, "key long, owner long"))
         found = shared.groupBy(F.col("owner").alias("id")).agg(F.sort_array(F.collect_list(F.struct("copies", "key"))).alias("found"))
         sets = stored(found.join(left, "id").where(100 * F.size("found") >= percent * F.col("n"))
-                      .select("id", "n", F.col("found.key").alias("shingles")), "candidate-sets")
+                      .select("id", "n", F.col("found.key").alias("shingles"), (
+                          F.aggregate("found.copies", F.lit(0).cast("long"), lambda s, x: s + x) / F.size("found")).alias("common")), "candidate-sets")
 
     components = connected_components(_links(sets, percent))
     groups = equal.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
@@ -127,17 +127,19 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect what all links between the sets connect."""
     least = [F.struct(F.lit(s).alias("seed"), F.array_min(F.transform("shingles", lambda k, s=s: F.xxhash64(k, F.lit(s)))).alias("least"))
              for s in range(LEADER_SEEDS)]
-    keys = stored(sets.select("id", F.explode(F.array(*least)).alias("k")).select("id", "k.seed", "k.least"), "smallest-shingles")
-    leaders = stored(keys.groupBy("seed", "least").agg(F.min("id").alias("b")), "leaders")
-    stars = keys.join(leaders, ["seed", "least"]).where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    keys = stored(sets.select("id", "common", F.explode(F.array(*least)).alias("k")).select("id", "common", "k.seed", "k.least"), "smallest-shingles")
+    # the text with the most common shingles is the likeliest origin of the others; other leaders are drawn
+    rank = F.struct(F.when(F.col("seed") == 0, -F.col("common")).otherwise(F.xxhash64("id", "seed").cast("double")), "id")
+    leaders = stored(keys.groupBy("seed", "least").agg(F.min(rank)["id"].alias("b")), "leaders")
+    stars = keys.join(leaders, ["seed", "least"]).where("id <> b").select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
     star_links = stored(_verified(stars, sets, percent), "leader-links")
     parts = stored(connected_components(star_links), "parts")
 
     # groups are the blocks of each part
     grouped = sets.select("id").join(parts, "id", "left").select("id", F.coalesce("component", "id").alias("part"))
     grouped = stored(grouped, "parts-of-sets")
-    blocks = stored(grouped.groupBy("part").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("blocks")), "blocks")
-    grouped = stored(grouped.join(blocks, "part").select("id", "part", F.pmod(F.xxhash64("id"), "blocks").alias("block")), "groups")
+    blocks = stored(grouped.groupBy("part").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("blocks"), F.count("*").alias("size")), "blocks")
+    grouped = stored(grouped.join(blocks, "part").select("id", "size", "part", F.pmod(F.xxhash64("id"), "blocks").alias("block")), "groups")
 
     # the rarest shingles come first in each set, after those that occur once and match nothing
     free = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shingles"))
@@ -145,19 +147,22 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     prefixes = stored(prefixes, "first-shingles")
     split = prefixes.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("key")
     prefixes = stored(prefixes.join(split, "key"), "matrix")
-    matrix = prefixes.select("key", F.col("part").alias("group_part"), F.col("block").alias("group_block")).distinct()
-    asked = stored(prefixes.join(matrix, "key").where("part <> group_part")
-                   .select(F.col("id").alias("a"), "group_part", "group_block").distinct(), "group-queries")
-
-    group = ["group_part", "group_block"]
-    members = grouped.select(F.col("id").alias("b"), F.col("part").alias("group_part"), F.col("block").alias("group_block"))
-    members = stored(members.join(asked.select(*group).distinct(), group, "left_semi"), "asked-groups")
-    unions = members.join(sets.select(F.col("id").alias("b"), "shingles"), "b").groupBy(*group).agg(
-        F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union"))
-    opened = asked.join(sets.select(F.col("id").alias("a"), "n", "shingles"), "a").join(unions, group).where(
-        100 * F.size(F.array_intersect("shingles", "union")) >= percent * F.col("n")).select("a", *group)
-    pairs = opened.join(members, group).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return star_links.union(_verified(pairs, sets, percent))
+    group = ["group_size", "group_part", "group_block"]
+    as_group = [F.col(x.removeprefix("group_")).alias(x) for x in group]
+    matrix = prefixes.select("key", *as_group).distinct()
+    # of two parts, the smaller asks
+    asked = stored(prefixes.join(matrix, "key").where("struct(size, part) < struct(group_size, group_part)")
+                   .select(F.col("id").alias("a"), *group).distinct(), "group-queries")
+
+    wanted = grouped.select("id", *as_group).join(asked.select(*group).distinct(), group, "left_semi")
+    groups = wanted.join(sets, "id").groupBy(*group).agg(F.collect_list(F.struct("id", F.col("n").alias("ny"), F.col("shingles").alias("y"))).alias("members"))
+    groups = groups.withColumn("union", F.array_distinct(F.flatten("members.y")))
+    query = sets.select(F.col("id").alias("a"), F.col("n").alias("nx"), F.col("shingles").alias("x"))
+    opened = asked.join(query, "a").join(groups, group).where(100 * F.size(F.array_intersect("x", "union")) >= percent * F.col("nx"))
+    # the members are connected already, so the first similar one is enough
+    similar = F.filter("members", lambda m: _similar(percent, F.col("x"), F.col("nx"), m["y"], m["ny"]))
+    links = opened.select("a", F.try_element_at(similar, F.lit(1))["id"].alias("b")).where("b is not null")
+    return star_links.union(links)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
