@@ -22,11 +22,24 @@ from pyspark.sql import functions as F
 
 from staffwise.schemas import RAW_COLUMNS, RAW_NAMES
 
-# A comma followed by an even number of quotes up to the end of the line is
-# outside any quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-QUOTED_FIELD = r'(?s)^"(.*)"$'
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+QUOTED_FIELD = r'(?s)\A"(.*)"\z'
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+
+# Separators between fields become ESCAPE + "b"; an ESCAPE in the text itself
+# becomes ESCAPE + "a" meanwhile, so that it can't divide a field.
+ESCAPE = "\x01"
+
+
+def _split_fields(text: Column) -> Column:
+    """The raw fields of a line; commas after an unclosed quote are text.
+
+    Of the pieces between quotes, every other one lies outside them.
+    """
+    pieces = F.split(F.replace(text, F.lit(ESCAPE), F.lit(ESCAPE + "a")), '"', -1)
+    marked = F.transform(pieces, lambda piece, i: F.when(
+        i % 2 == 0, F.replace(piece, F.lit(","), F.lit(ESCAPE + "b"))).otherwise(piece))
+    fields = F.split(F.array_join(marked, '"'), ESCAPE + "b", -1)
+    return F.transform(fields, lambda x: F.replace(x, F.lit(ESCAPE + "a"), F.lit(ESCAPE)))
 
 
 def _field_value(raw: Column) -> Column:
@@ -73,7 +86,7 @@ def parse_extract_lines(lines: DataFrame, columns: list[tuple[str, str]] = RAW_C
     # instead of once per reference to its parts.
     data = lines.where((F.col("line_no") != 1) & (text != "")).select(
         "file_name", "line_no", "line",
-        F.explode(F.array(F.split(text, FIELD_SEPARATOR, -1))).alias("_parts"))
+        F.explode(F.array(_split_fields(text))).alias("_parts"))
     return data.select("file_name", "line_no", "line", *_parse_expressions(tuple(columns)))
 
 

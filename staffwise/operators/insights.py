@@ -68,8 +68,8 @@ def pay_equity_by_position(bi: DataFrame, clean_dims: DataFrame) -> DataFrame:
     per_pos = bi.where(female | male).groupBy("position_id").agg(
         F.count_if(female).cast("long").alias("female_n"),
         F.count_if(male).cast("long").alias("male_n"),
-        F.avg(F.when(female, F.col("salary"))).cast("double").alias("female_avg_salary"),
-        F.avg(F.when(male, F.col("salary"))).cast("double").alias("male_avg_salary"),
+        F.avg(F.when(female, F.col("salary").cast("double"))).alias("female_avg_salary"),
+        F.avg(F.when(male, F.col("salary").cast("double"))).alias("male_avg_salary"),
     )
     names = _names(clean_dims, "position", "position_id", "position")
     m, f = F.col("male_avg_salary"), F.col("female_avg_salary")

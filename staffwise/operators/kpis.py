@@ -37,7 +37,7 @@ def overall_attrition(monthly: DataFrame) -> DataFrame:
 def workforce_averages(bi: DataFrame) -> DataFrame:
     """Mean salary, tenure in years and satisfaction over non-null values."""
     return bi.agg(
-        F.avg("salary").cast("double").alias("avg_salary"),
+        F.avg(F.col("salary").cast("double")).alias("avg_salary"),
         F.avg("tenure_years").cast("double").alias("avg_tenure_years"),
         F.avg("emp_satisfaction").cast("double").alias("avg_satisfaction"),
     )

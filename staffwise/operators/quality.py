@@ -53,6 +53,9 @@ def raw_quality_profile(raw: DataFrame, columns: list[tuple[str, str]] = RAW_COL
         F.count(v).cast("long").alias("distinct_values"),
     )
     parsed_cols = DATE_TEXT_COLUMNS + NUMBER_TEXT_COLUMNS
+    every = raw.sparkSession.range(1).select(F.explode(order).alias("column_name"))
+    counts = ["rows", "nulls", "blanks", "unparsed", "distinct_values"]
+    per_column = every.join(per_column, "column_name", "left").fillna(0, counts)
     return per_column.select(
         "column_name", "rows", "nulls",
         F.when(~name.isin(*int_cols), F.col("blanks")).alias("blanks"),

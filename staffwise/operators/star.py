@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.operators.keys import number_rows
+from staffwise.session import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -31,10 +32,6 @@ DIMENSION_COLUMNS: dict[str, tuple[str, str | None]] = {
     "race": ("race_id", "race_name"),
 }
 
-# Largest dimension (in members) joined by broadcast; larger ones use a
-# shuffle join, where adaptive execution splits skewed keys.
-BROADCAST_MEMBER_LIMIT = 500_000
-
 
 def dimension_members(fact: DataFrame,
                       dimensions: dict[str, str] = DIMENSIONS) -> DataFrame:
@@ -59,11 +56,16 @@ def hashed_dimensions(members: DataFrame) -> DataFrame:
 
 
 def numbered_dimensions(members: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Number members 1..n within each dimension, in binary text order with null last."""
-    n = num_partitions or max(1, min(
-        8, int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    return number_rows(members, [F.col("member").asc_nulls_last()], id_col="member_id",
-                       group_by=["dimension"], num_partitions=n)
+    """Number members 1..n within each dimension, in binary text order with null last.
+
+    The result is written to the session's work folder, so that every later join
+    sees the same ids and Spark picks the join by the real size of the table.
+    """
+    numbered = number_rows(members, [F.col("member").asc_nulls_last()], id_col="member_id",
+                           group_by=["dimension"], num_partitions=num_partitions)
+    path = scratch_path(members.sparkSession, "numbered-dimensions")
+    numbered.write.parquet(path)
+    return members.sparkSession.read.schema(numbered.schema).parquet(path)
 
 
 def clean_dimensions(numbered: DataFrame, sentinel: str = "Unknown") -> DataFrame:
@@ -80,28 +82,15 @@ def dimension_key_clashes(hashed: DataFrame) -> DataFrame:
     )
 
 
-def _broadcast_if_small(dim: DataFrame, members: int, limit: int) -> DataFrame:
-    return F.broadcast(dim) if members <= limit else dim
-
-
 def attach_dimension_ids(fact: DataFrame, numbered: DataFrame,
                          dimensions: dict[str, str] = DIMENSIONS,
-                         with_names: bool = True,
-                         broadcast_limit: int = BROADCAST_MEMBER_LIMIT) -> DataFrame:
-    """Left-join each dimension on its member, null matching null; row count is kept.
-
-    ``numbered`` should be materialised (written or checkpointed): its member
-    counts are read once to decide, per dimension, between a broadcast join and
-    a shuffle join.
-    """
-    sizes = {r["dimension"]: r["n"] for r in
-             numbered.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
+                         with_names: bool = True) -> DataFrame:
+    """Left-join each dimension on its member, null matching null; row count is kept."""
     out = fact
     for name, col in dimensions.items():
         id_col, name_col = DIMENSION_COLUMNS[name]
         dim = numbered.where(F.col("dimension") == name).select(
             F.col("member").alias(f"_{name}_member"), F.col("member_id").alias(id_col))
-        dim = _broadcast_if_small(dim, sizes.get(name, 0), broadcast_limit)
         out = out.join(dim, out[col].eqNullSafe(dim[f"_{name}_member"]), "left")
         if with_names and name_col is not None:
             out = out.withColumnRenamed(f"_{name}_member", name_col)

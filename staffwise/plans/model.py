@@ -109,3 +109,18 @@ class WorkforceModel:
     def bi_lean(self) -> DataFrame:
         """The BI fact without row ids, for measures."""
         return marts.bi_employee_fact(self.wide_lean)
+
+    @cached_property
+    def bi_measures(self) -> DataFrame:
+        """The BI fact for measures that read no dimension id.
+
+        A dimension has every member, null included, so its ids are never null and take
+        no part in the BI filter; constants stand for them and save four joins.
+        """
+        columns = {}
+        for name, (id_col, name_col) in star.DIMENSION_COLUMNS.items():
+            columns[id_col] = F.lit(0).cast("long")
+            if name_col:
+                columns[name_col] = F.col(star.DIMENSIONS[name])
+        cols = [c for c in WIDE_COLUMNS if c not in ("id", "surrogate_id")]
+        return marts.bi_employee_fact(event_table(self.fact_lean.withColumns(columns)).select(*cols))

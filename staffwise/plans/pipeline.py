@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from staffwise.operators import attrition, features, marts, star
 from staffwise.operators.cleaning import clean_employee_fact
-from staffwise.operators.keys import key_violations
+from staffwise.operators.keys import key_violations, require_rows
 from staffwise.plans.model import DEFAULT_AS_OF, WorkforceModel, read_raw_employees
 from staffwise.schemas import WIDE_COLUMNS
-from staffwise.session import work_path
+from staffwise.session import scratch_path, work_path
 from staffwise.sources import export_csv, replace_table
 
 log = logging.getLogger(__name__)
@@ -63,26 +63,31 @@ def publish_bi_exports(wide: DataFrame, monthly: DataFrame, clean_dims: DataFram
     return spark.createDataFrame(counts, "export string, rows bigint")
 
 
-def rebuild_workforce_model(raw: DataFrame, out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def rebuild_workforce_model(raw: DataFrame, out_dir: str, as_of=DEFAULT_AS_OF,
+                            unique_employees: bool = False) -> DataFrame:
     """Rerun the whole chain into ``out_dir``, replacing every output; return row counts.
 
-    Stops before publishing anything when the clean fact is empty.  Key
-    violations of the fact raise; hash-key clashes of the dimensions are
-    logged and reported in ``<out_dir>/tables/key_clashes``.
+    All tables are built in a new work folder first.  An empty clean fact or a
+    violated key raises, and leaves every earlier output as it was;
+    ``unique_employees`` also refuses null or repeated values of ``empid``.
+    Hash-key clashes of the dimensions go to ``<out_dir>/tables/key_clashes``.
     """
     spark = raw.sparkSession
     base = out_dir.rstrip("/")
     tables = f"{base}/tables"
     counts: dict[str, int] = {}
+    built: dict[str, DataFrame] = {}
+    work = scratch_path(spark, "rebuild")
 
-    def store(name: str, df: DataFrame, path: str | None = None) -> DataFrame:
-        target = path or f"{tables}/{name}"
-        counts[name] = replace_table(df, target)
-        return spark.read.parquet(target)
+    def store(name: str, df: DataFrame) -> DataFrame:
+        counts[name] = replace_table(df, f"{work}/{name}")
+        built[name] = spark.read.schema(df.schema).parquet(f"{work}/{name}")
+        return built[name]
 
+    if unique_employees and not key_violations(raw, "empid").isEmpty():
+        raise ValueError("empid is null or repeated in the raw extract; nothing was published")
     fact = store("fact", clean_employee_fact(raw, as_of))
-    if counts["fact"] == 0:
-        raise ValueError("the clean employee fact has no rows; nothing was published")
+    require_rows(fact, "the clean employee fact")
     bad_ids = key_violations(fact, "id")
     if not bad_ids.isEmpty():
         raise ValueError("the clean employee fact violates its id key")
@@ -92,10 +97,10 @@ def rebuild_workforce_model(raw: DataFrame, out_dir: str, as_of=DEFAULT_AS_OF) -
     counts.pop("hashed_dimensions")
     for dim in star.DIMENSIONS:
         store(f"dim_{dim}", hashed.where(F.col("dimension") == dim).select("member", "member_key"))
-    clashes = star.dimension_key_clashes(hashed)
-    if not clashes.isEmpty():
-        log.warning("hash-keyed dimensions share keys between members: %s",
-                    [tuple(r) for r in clashes.limit(20).collect()])
+    store("key_clashes", star.dimension_key_clashes(hashed))
+    if counts["key_clashes"]:
+        log.warning("%d keys of hashed dimensions stand for several members; see %s/key_clashes",
+                    counts["key_clashes"], tables)
 
     numbered = store("numbered_dimensions", star.numbered_dimensions(members))
     counts.pop("numbered_dimensions")
@@ -106,6 +111,8 @@ def rebuild_workforce_model(raw: DataFrame, out_dir: str, as_of=DEFAULT_AS_OF) -
     bi = store("bi_fact", marts.bi_employee_fact(wide))
     bi_monthly = store("bi_monthly", marts.bi_monthly_fact(monthly))
 
+    for name, table in built.items():
+        replace_table(table, f"{tables}/{name}")
     exported = {r["export"]: r["rows"] for r in
                 publish_bi_exports(wide, monthly, clean, bi, bi_monthly, f"{base}/exports")
                 .collect()}

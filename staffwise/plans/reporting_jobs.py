@@ -72,7 +72,7 @@ FROM (
 
 def headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct employees of the BI fact, leavers included."""
-    return kpis.headcount(WorkforceModel.from_dir(spark, data_dir).bi_lean)
+    return kpis.headcount(WorkforceModel.from_dir(spark, data_dir).bi_measures)
 
 
 HEADCOUNT_SQL = _CTES + "SELECT count(DISTINCT employee_id) AS headcount FROM bi"
@@ -94,7 +94,7 @@ FROM monthly"""
 
 def workforce_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean salary, tenure in years and satisfaction of the BI fact."""
-    return kpis.workforce_averages(WorkforceModel.from_dir(spark, data_dir).bi_lean)
+    return kpis.workforce_averages(WorkforceModel.from_dir(spark, data_dir).bi_measures)
 
 
 WORKFORCE_AVERAGES_SQL = _CTES + """
@@ -112,7 +112,7 @@ FROM (SELECT {column}, count(DISTINCT employee_id) AS headcount FROM bi GROUP BY
 
 def race_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount and share by race in the BI fact."""
-    return kpis.composition(WorkforceModel.from_dir(spark, data_dir).bi_lean, "racedesc",
+    return kpis.composition(WorkforceModel.from_dir(spark, data_dir).bi_measures, "racedesc",
                             "race_name")
 
 
@@ -121,7 +121,7 @@ RACE_COMPOSITION_SQL = _composition_sql("racedesc", "race_name")
 
 def performance_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount and share by performance category in the BI fact."""
-    return kpis.composition(WorkforceModel.from_dir(spark, data_dir).bi_lean,
+    return kpis.composition(WorkforceModel.from_dir(spark, data_dir).bi_measures,
                             "performance_category")
 
 
@@ -130,7 +130,7 @@ PERFORMANCE_MIX_SQL = _composition_sql("performance_category", "performance_cate
 
 def tenure_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount and share by event-tenure bucket in the BI fact."""
-    return kpis.composition(WorkforceModel.from_dir(spark, data_dir).bi_lean, "tenure_bucket")
+    return kpis.composition(WorkforceModel.from_dir(spark, data_dir).bi_measures, "tenure_bucket")
 
 
 TENURE_DISTRIBUTION_SQL = _composition_sql("tenure_bucket", "tenure_bucket")
@@ -193,7 +193,7 @@ LEFT JOIN clean_dims c ON c.dimension = s.dimension AND c.member_id = s.member_i
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount, overall attrition, mean salary, tenure and satisfaction in one row."""
     model = WorkforceModel.from_dir(spark, data_dir)
-    return kpis.overview_kpis(model.bi_lean, model.monthly)
+    return kpis.overview_kpis(model.bi_measures, model.monthly)
 
 
 OVERVIEW_KPIS_SQL = _CTES + """

@@ -140,6 +140,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", _NULL_MARKER)
+        .option("multiLine", True)  # text may hold line breaks
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")

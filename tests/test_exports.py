@@ -22,3 +22,10 @@ def test_round_trip_keeps_text_exactly(spark):
     assert export_csv(df, out) == 2
     back = read_csv_export(spark, out, df.schema)
     assert spark_rows(back) == spark_rows(df)
+
+
+def test_text_with_line_breaks_reads_back(spark):
+    df = spark.createDataFrame([("one\ntwo", 1), ("a\n\n\"b\",c", 2), (None, 3)], "a string, n int")  # made up
+    out = tempfile.mkdtemp(prefix="staffwise-test-") + "/export"
+    assert export_csv(df, out) == 3
+    assert spark_rows(read_csv_export(spark, out, df.schema)) == spark_rows(df)

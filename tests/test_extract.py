@@ -89,3 +89,13 @@ def test_drop_tables(spark, data_root):
         lines = spark.read.parquet(f"{data_root}/{name}/extract_lines.parquet")
         good, bad = _check(spark, lines)
         assert good and bad
+
+
+def test_odd_lines_are_set_aside(spark):
+    # made-up lines: an unclosed quote before 35 commas, very many quoted fields, escapes in text
+    lines = [("f", 2, '"open' + "," * 35), ("f", 3, ",".join(['"a,b"'] * 100_000)), ("f", 4, "x\x01b,\x01a\x01"),
+             ("f", 5, "," * 7 + "3\n" + "," * 28)]
+    parsed = parse_extract_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    found = {r["line_no"]: (r["fields"], r["reason"]) for r in parsed.collect()}
+    assert found == {2: (1, "field_count"), 3: (100_000, "field_count"), 4: (2, "field_count"), 5: (36, "bad_integer")}
+    assert parsed.where("line_no = 4").select("employee_name", "empid").first() == ("x\x01b", "\x01a\x01")
