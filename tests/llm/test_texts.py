@@ -1,7 +1,6 @@
 """Operators on texts, against plain Python over small made-up documents with odd rows."""
 
 import collections
-import hashlib
 import random
 import zlib
 
