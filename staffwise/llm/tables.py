@@ -7,9 +7,10 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffwise.llm.hashing import mixed
 from staffwise.session import scratch_path
 
 
@@ -29,10 +30,12 @@ def column(batch: pa.RecordBatch, index: int) -> np.ndarray:
     return batch.column(index).to_numpy(zero_copy_only=False)
 
 
-def repeated_keys(rows: DataFrame, by_others: bool = False) -> DataFrame:
+def repeated_keys(rows: DataFrame, by_others: bool = False, as_classes: bool = False) -> DataFrame:
     """Of rows (key, owner), those whose key has several rows, with the number as ``copies``.
 
     by_others: keys whose rows all have the same owner go as well.
+    as_classes: each key gives way to a hash of its owners, so that keys with the same
+    owners become one.
 
     Each partition of keys is sorted as a whole in numpy; ``spark.sql.shuffle.partitions``
     bounds its size.
@@ -50,6 +53,8 @@ def repeated_keys(rows: DataFrame, by_others: bool = False) -> DataFrame:
         kept = copies > 1
         if by_others:
             kept = np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts)
+        if as_classes:
+            keys = np.repeat(np.add.reduceat(mixed(owners.astype(np.uint64) + np.uint64(1)), starts).view(np.int64), copies)
         kept, copies = np.repeat(kept, copies), np.repeat(copies, copies)
         keys, owners, copies = keys[kept], owners[kept], copies[kept]
         for i in range(0, len(keys), 1 << 17):
@@ -81,9 +86,9 @@ def is_empty(df: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for each id in the links (a, b); component is the smallest id reachable.
 
-    Each pass points every id at the neighbour with the smallest hash, or at itself,
-    and replaces the ids in the links by what they point at.  A constant share of the
-    ids goes with each pass, also on long chains.  Ids that repeat on one side of the
+    Each pass points every id at the smallest hash that it reaches over up to two links,
+    and replaces the ids in the links by what they point at.  A star ends in one pass, and
+    a constant share of the ids goes with each pass on long chains.  Ids that repeat on one side of the
     links only meet partial aggregates and joins that Spark can split.
     """
     links = stored(links.where("a <> b").select("a", "b").distinct(), "links")
@@ -91,9 +96,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not is_empty(links):
         seed = F.lit(len(pointers))
         both = links.select(F.col("a").alias("id"), F.col("b").alias("other")).union(links.select("b", "a"))
-        nearest = both.groupBy("id").agg(F.min(F.struct(F.xxhash64("other", seed).alias("h"), "other")).alias("n"))
-        own = F.struct(F.xxhash64("id", seed).alias("h"), F.col("id").alias("other"))
-        target = stored(nearest.select("id", F.least("n", own)["other"].alias("target")), "targets")
+
+        def hashed(name: str, seed: Column = seed) -> Column:
+            return F.struct(F.xxhash64(name, seed).alias("h"), F.col(name).alias("other"))
+
+        nearest = both.groupBy("id").agg(F.min(hashed("other")).alias("n")).select("id", F.least("n", hashed("id")).alias("n"))
+        reached = both.join(nearest.withColumnRenamed("id", "other"), "other").select("id", "n").union(nearest)
+        target = stored(reached.groupBy("id").agg(F.min("n")["other"].alias("target")), "targets")
         pointers.append(target)
         a, b = (target.select(F.col("id").alias(x), F.col("target").alias(f"{x}_target")) for x in "ab")
         links = stored(links.join(a, "a").join(b, "b").where("a_target <> b_target")
