@@ -88,7 +88,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each pass points every id at the smallest hash that it reaches over up to two links,
     and replaces the ids in the links by what they point at.  A star ends in one pass, and
-    a constant share of the ids goes with each pass on long chains.  Ids that repeat on one side of the
+    on long chains a constant share of the ids goes with each pass.  Ids with very many
     links only meet partial aggregates and joins that Spark can split.
     """
     links = stored(links.where("a <> b").select("a", "b").distinct(), "links")
@@ -100,7 +100,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         def hashed(name: str, seed: Column = seed) -> Column:
             return F.struct(F.xxhash64(name, seed).alias("h"), F.col(name).alias("other"))
 
-        nearest = both.groupBy("id").agg(F.min(hashed("other")).alias("n")).select("id", F.least("n", hashed("id")).alias("n"))
+        # stored, so that Spark can split the join on an id with very many links
+        nearest = both.groupBy("id").agg(F.min(hashed("other")).alias("n"))
+        nearest = stored(nearest.select("id", F.least("n", hashed("id")).alias("n")), "nearest")
         reached = both.join(nearest.withColumnRenamed("id", "other"), "other").select("id", "n").union(nearest)
         target = stored(reached.groupBy("id").agg(F.min("n")["other"].alias("target")), "targets")
         pointers.append(target)
