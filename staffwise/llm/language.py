@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffwise.llm.tables import stored
+
 UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 5_000
 WORDS = 100_000
@@ -88,21 +90,25 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     most frequent ``WORDS`` words and ``GRAMS`` n-grams.
     """
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    shares = labelled.groupBy("lang").agg(F.least(F.lit(1.0), texts_per_language / F.count("*")).alias("share"))
-    chosen = labelled.join(shares, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
-    counts = chosen.select("lang", "text").mapInArrow(_counts, "lang string, gram string, n long")
-    totals = counts.groupBy("gram").pivot("lang", sorted(r["lang"] for r in shares.select("lang").collect())).agg(F.sum("n"))
-    languages = totals.columns[1:]
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
     if not languages:
         return LanguageModel([], {}, {}, np.zeros((1, 0)))
-    total = sum(F.coalesce(F.col(f"`{x}`"), F.lit(0)) for x in languages)
+    # looked up in the scan, so that no text moves for a join on the language
+    shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, texts_per_language / sizes[lang]))])
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
+    counts = chosen.select("lang", "text").mapInArrow(_counts, "lang string, gram string, n long")
+    columns = [f"n{i}" for i in range(len(languages))]
+    totals = stored(counts.groupBy("gram").agg(*[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(name)
+                                                 for lang, name in zip(languages, columns)]), "language-counts")
+    total = sum(map(F.col, columns))
     is_word = F.col("gram").startswith("|")
     best = [totals.where(which).orderBy(total.desc(), "gram").limit(size) for which, size in ((is_word, WORDS), (~is_word, GRAMS))]
     tables = [x.toPandas() for x in best]
     weights, maps, first = [], [], 0
     for table in tables:
         names = table["gram"].str.removeprefix("|")
-        counts_ = table[languages].fillna(0).to_numpy(dtype=float)
+        counts_ = table[columns].to_numpy(dtype=float)
         kinds = names.str.len().to_numpy() if table is tables[1] else np.zeros(len(table))
         logs = np.zeros_like(counts_)
         for kind in np.unique(kinds):
