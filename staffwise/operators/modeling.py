@@ -1,9 +1,9 @@
 """Attrition modelling with Spark ML: a risk score per current employee and a
 ranking of the drivers of leaving.
 
-Features come from the wide analytics table.  The manager feature is the
-attrition rate of the employee's team without the employee (leave-one-out),
-computed by one aggregate per manager, so no label leaks into its own row.
+The model learns from the staff of one past day: who of them left within the following
+year?  Tenure and the turnover of the manager's team are taken as of that day, so that
+neither gives away who left later.  Pay, scores and counts are as last recorded.
 Training is Spark ML's distributed logistic regression on standardised
 features; scoring is a narrow map over the rows.
 """
@@ -15,10 +15,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Model features: name -> wide-table expression (missing values become 0).
+from staffwise.operators.cleaning import as_of_column
+from staffwise.session import scratch_path
+
+# Model features; a missing value counts as the mean.
 RISK_FEATURES: list[str] = [
     "salary", "tenure_years", "manager_attrition", "emp_satisfaction", "engagement_survey",
     "absences", "days_late_last_30", "special_projects_count", "age_at_hire",
@@ -33,27 +36,39 @@ DRIVERS: dict[str, str] = {
 }
 
 
-def model_frame(wide: DataFrame) -> DataFrame:
-    """One row per wide row with numeric features, the label and identifying columns."""
-    team = wide.groupBy("manager_id").agg(
-        F.count(F.lit(1)).alias("_team_n"), F.sum("is_terminated").alias("_team_left"))
-    rows = wide.join(team, "manager_id", "left")
-    others = F.col("_team_n") - 1
-    loo = F.when(others > 0, (F.col("_team_left") - F.col("is_terminated")) / others)
-    return rows.select(
-        "employee_id", "department", "manager_name", "is_terminated",
-        F.col("is_terminated").cast("double").alias("label"),
-        F.coalesce(F.col("salary").cast("double"), F.lit(0.0)).alias("salary"),
-        F.coalesce(F.col("tenure_years"), F.lit(0.0)).alias("tenure_years"),
-        F.coalesce(loo.cast("double"), F.lit(0.0)).alias("manager_attrition"),
-        F.coalesce(F.col("emp_satisfaction").cast("double"), F.lit(0.0)).alias("emp_satisfaction"),
-        F.coalesce(F.col("engagement_survey").cast("double"), F.lit(0.0))
-        .alias("engagement_survey"),
-        F.col("absences").cast("double").alias("absences"),
-        F.col("days_late_last_30").cast("double").alias("days_late_last_30"),
-        F.col("special_projects_count").cast("double").alias("special_projects_count"),
-        F.coalesce(F.col("age_at_hire").cast("double"), F.lit(0.0)).alias("age_at_hire"),
-    )
+def _features_at(wide: DataFrame, day: Column) -> DataFrame:
+    """``wide`` with the model features as of ``day``; a missing value stays null."""
+    hired = wide.where(F.col("date_of_hire") <= day)
+    had_left = F.coalesce(F.col("date_of_termination") <= day, F.lit(False))
+    teams = hired.groupBy("manager_id").agg(F.avg(had_left.cast("double")).alias("manager_attrition"))
+    days = {"tenure_years": F.datediff(day, "date_of_hire"),
+            "age_at_hire": F.datediff("date_of_hire", "date_of_birth")}
+    recorded = [c for c in RISK_FEATURES if c not in days and c != "manager_attrition"]
+    return wide.join(teams, "manager_id", "left").withColumns(
+        {c: F.col(c).cast("double") for c in recorded}
+        | {c: value / F.lit(365.25) for c, value in days.items()})
+
+
+def _written(frame: DataFrame) -> DataFrame:
+    """``frame`` stored for the passes of the training, missing features set to their mean."""
+    path = scratch_path(frame.sparkSession, "model-frame")
+    frame.write.parquet(path)
+    frame = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    means = frame.agg(*[F.avg(c).alias(c) for c in RISK_FEATURES]).first().asDict()
+    return frame.fillna({c: mean or 0.0 for c, mean in means.items()})
+
+
+def training_frame(wide: DataFrame, as_of=None, horizon_days: int = 365) -> DataFrame:
+    """Staff employed ``horizon_days`` before ``as_of``; ``label`` is 1 for those who left since.
+
+    Leavers without a usable termination date are left out, as are rows without a hire date.
+    """
+    run_date = as_of_column(as_of)
+    start = F.date_sub(run_date, horizon_days)
+    left = F.col("date_of_termination")
+    employed = (F.col("date_of_hire") <= start) & F.when(left.isNull(), F.col("is_terminated") == 0).otherwise(left > start)
+    rows = _features_at(wide, start).where(employed)
+    return _written(rows.select(F.coalesce(left <= run_date, F.lit(False)).cast("double").alias("label"), *RISK_FEATURES))
 
 
 def _pipeline(features: list[str], reg: float = 0.01) -> Pipeline:
@@ -86,22 +101,21 @@ def held_out_auc(frame: DataFrame, features: list[str] = RISK_FEATURES, seed: in
     return float(evaluator.evaluate(model.transform(test)))
 
 
-def attrition_risk_scores(wide: DataFrame) -> DataFrame:
-    """Train on all rows (leavers and stayers) and score every employee still employed."""
-    frame = model_frame(wide).persist()
-    model = fit_attrition_model(frame)
-    current = frame.where(F.col("is_terminated") == 0)
-    return score(model, current).select("employee_id", "department", "manager_name",
-                                        "risk_score")
+def attrition_risk_scores(wide: DataFrame, as_of=None) -> DataFrame:
+    """Score every employee still employed: the probability of leaving within a year."""
+    model = fit_attrition_model(training_frame(wide, as_of))
+    who = ["employee_id", "department", "manager_name"]
+    current = _features_at(wide, as_of_column(as_of)).where(F.col("is_terminated") == 0)
+    return score(model, _written(current.select(*who, *RISK_FEATURES))).select(*who, "risk_score")
 
 
-def attrition_driver_ranking(wide: DataFrame, drivers: dict[str, str] = DRIVERS) -> DataFrame:
+def attrition_driver_ranking(wide: DataFrame, as_of=None, drivers: dict[str, str] = DRIVERS) -> DataFrame:
     """Rank the drivers by the size of their standardised coefficient on leaving.
 
     Coefficients are per standard deviation of the driver, so they compare
     across units; the sign tells whether more of the driver raises the risk.
     """
-    frame = model_frame(wide)
+    frame = training_frame(wide, as_of)
     names = list(drivers)
     model = fit_attrition_model(frame, [drivers[n] for n in names])
     coefs = model.stages[-1].coefficients.toArray().tolist()
