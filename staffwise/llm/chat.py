@@ -124,22 +124,31 @@ def learned_texts(text: str, starts: np.ndarray, ends: np.ndarray, mask: np.ndar
 
 
 def summarized(parts: DataFrame) -> DataFrame:
-    """One row for each formatted conversation, with digests of its turns and of what is learned."""
+    """One row for each formatted conversation, with digests of its turns and of what is learned.
+
+    Only texts move to put the parts of a conversation in order; the tokens stay where they are.
+    """
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            learned = ["".join(learned_texts(text.as_py(), *(x.values.to_numpy(zero_copy_only=False) for x in tokens)))
+                       for text, *tokens in zip(*(batch.column(i) for i in (3, 5, 6, 7)))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(learned, pa.string())],
+                                             names=[*batch.schema.names[:4], "learned"])
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
         conv, rows = None, []
         for batch in batches:
-            for conv_id, n, text, *tokens in zip(*(batch.column(i) for i in (0, 2, 3, 5, 6, 7))):
-                if conv_id.as_py() != conv:
-                    conv = conv_id.as_py()
+            for conv_id, n, text, learned in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3, 4))):
+                if conv_id != conv:
+                    conv = conv_id
                     rows.append([conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0])
-                row, text = rows[-1], text.as_py()
+                row = rows[-1]
                 for role, said in turns_of(text):
                     row[2].update(f"{role}\n{said}\n".encode())
-                for learned in learned_texts(text, *(x.values.to_numpy(zero_copy_only=False) for x in tokens)):
-                    row[3] += len(learned)
-                    row[4].update(learned.encode())
-                row[1] += n.as_py()
+                row[3] += len(learned)
+                row[4].update(learned.encode())
+                row[1] += n
                 row[5] += len(text)
             done = [[x.hexdigest() if hasattr(x, "hexdigest") else x for x in row] for row in rows[:-1]]
             if done:
@@ -148,7 +157,8 @@ def summarized(parts: DataFrame) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array([x.hexdigest() if hasattr(x, "hexdigest") else x]) for x in rows[0]], names=names)
 
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(
+    texts = parts.mapInArrow(learn, ", ".join(PART_SCHEMA.split(", ")[:4]) + ", learned string")
+    return texts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(
         digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
 
