@@ -1,12 +1,16 @@
-"""Score texts with a log-bilinear neural language model over word classes.
-
-The most frequent words are classes of their own; others share a class by their last
-byte.  The corpus is gathered in counts: of each word, and of each class after two others.
-The latter table has a fixed size, so a small model can be trained on all of it in numpy.  It
-predicts a class vector as a linear map of the two vectors before, by noise-contrastive
-estimation: telling what followed from what the class frequencies alone would draw.
-Afterwards batched matrix products give normalised probabilities for every pair of
-classes, and a word's probability is that of its class times its share in it.
+"""Score texts with a log-bilinear neural language model over words.
+
+Every word that occurs ``OWN_VECTOR_COUNT`` times or more has vectors of its own; rarer ones
+share those of their last byte, and count by their frequency among the words that share them.
+The model predicts a vector as a linear map of the vectors of the two words before.  It learns
+by noise-contrastive estimation: telling the word that followed from words drawn by chance.
+
+So that probabilities are normalised at any number of words, a word is predicted in two steps:
+its group, then the word in it.  Groups hold words of similar frequency, and both the number of
+groups and the size of the largest grow with the square root of the number of words.
+
+Each Spark task trains a copy of the model on its share of the texts, and the copies are
+averaged after each round.
 """
 
 from __future__ import annotations
@@ -22,74 +26,154 @@ from pyspark.sql import functions as F
 
 from staffwise.llm.hashing import text_slices, words
 from staffwise.llm.language import in_fold
-from staffwise.llm.tables import column, stored
+from staffwise.llm.tables import stored
 
-CLASSES = 128
+OWN_VECTOR_COUNT = 50
 ENDINGS = 32
+SHARED = 1 + ENDINGS  # ids below are the end of a text and the endings of rare words
 FREQUENT_WORDS = 1 << 18
 DIMENSIONS = 24
-NOISE_PER_WORD = 8
-STEPS = 200
+GROUP_NOISE, WORD_NOISE = 32, 2
+BATCH = 4096
+SCORED_AT_ONCE = 512  # so that their scores stay in the processor's cache
+RATE = 0.15
+ROUNDS = 4
+LEAST_TRAINED = 4_000_000  # words; smaller corpora are gone through several times
+MOST_PASSES = 200
+BLOCK = 4096
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 7, 2
 
 
-def train_class_model(counts: np.ndarray, steps: int = STEPS, seed: int = 7) -> np.ndarray:
-    """log10 P(class | two classes before), shape (K * K, K), from counts of that shape.
+def group_of(ids: np.ndarray) -> np.ndarray:
+    """The group of each id: shared ids are alone, own ones of rank k*k to (k+1)*(k+1)-1 together."""
+    return np.where(ids < SHARED, ids, SHARED + np.sqrt(np.maximum(ids - SHARED, 0)).astype(np.int64))
+
+
+def _summed(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, and the sum of the rows of each."""
+    order = np.argsort(ids)
+    ids = ids[order]
+    starts = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+    return ids[starts], np.add.reduceat(rows[order], starts, axis=0)
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
-    All counts enter every step: the expected gradient of noise-contrastive estimation
-    needs no drawn noise.
+
+class WordVectors:
+    """All weights as rows of one table, so that copies can be averaged row by row.
+
+    The rows are the context vectors of all ids, the targets of groups, the targets of ids, and
+    the two maps of the words before.  After the vector come a target's bias and the sum of
+    squared slopes, by which a row's steps shrink.
     """
-    size = counts.shape[1]
-    seen = np.flatnonzero(counts.sum(axis=1))
-    data = counts[seen].astype(np.float32)
-    total = max(1.0, float(data.sum()))
-    noise = (data.sum(axis=0) + 1) / (total + size)
-    context = data.sum(axis=1, keepdims=True)
-    rng = np.random.default_rng(seed)
-    draw = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
-    values = {"word": draw(size, DIMENSIONS), "near": np.eye(DIMENSIONS, dtype=np.float32), "far": draw(DIMENSIONS, DIMENSIONS),
-              "target": draw(size, DIMENSIONS), "bias": np.log(noise).astype(np.float32)}
-    means = {k: np.zeros_like(x) for k, x in values.items()}
-    squares = {k: np.zeros_like(x) for k, x in values.items()}
-    far, near = seen // size, seen % size
-    shift = np.log(NOISE_PER_WORD * noise).astype(np.float32)
-    expected = NOISE_PER_WORD * context * noise.astype(np.float32)
-    for step in range(1, steps + 1):
-        a, b = values["word"][far], values["word"][near]
-        predicted = a @ values["far"] + b @ values["near"]
-        is_data = 1 / (1 + np.exp(shift - predicted @ values["target"].T - values["bias"]))
-        error = ((data + expected) * is_data - data) / total
-        back = error @ values["target"]
-        word = np.zeros_like(values["word"])
-        for ids, part in ((far, back @ values["far"].T), (near, back @ values["near"].T)):
-            word += np.stack([np.bincount(ids, part[:, j], minlength=size) for j in range(DIMENSIONS)], axis=1).astype(np.float32)
-        slopes = {"word": word, "far": a.T @ back, "near": b.T @ back, "target": error.T @ predicted, "bias": error.sum(axis=0)}
-        for k, slope in slopes.items():
-            means[k] += 0.1 * (slope - means[k])
-            squares[k] += 0.01 * (slope * slope - squares[k])
-            rate = 0.05 * (1 - step / (steps + 1)) / (1 - 0.9 ** step)
-            values[k] -= rate * means[k] / (np.sqrt(squares[k] / (1 - 0.99 ** step)) + 1e-9)
-    ahead = (values["word"] @ values["far"])[:, None] + (values["word"] @ values["near"])[None]
-    scores = ahead.reshape(-1, DIMENSIONS) @ values["target"].T + values["bias"]
-    scores -= scores.max(axis=1, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / math.log(10)).astype(np.float32)
+
+    def __init__(self, counts: np.ndarray, seed: int = 7):
+        """``counts``: how often each id occurs, own words by falling frequency."""
+        self.size = len(counts)
+        groups = group_of(np.arange(self.size))
+        counts = counts + 1.0
+        totals = np.bincount(groups, counts)
+        self.group_share = (totals / totals.sum()).astype(np.float32)
+        self.groups, self.words = self.size, self.size + len(totals)
+        self.maps = self.words + self.size
+        self.table = np.zeros((self.maps + 2 * DIMENSIONS, DIMENSIONS + 2), dtype=np.float32)
+        rng = np.random.default_rng(seed)
+        self.table[:self.maps, :DIMENSIONS] = rng.standard_normal((self.maps, DIMENSIONS), dtype=np.float32) * 0.1
+        for first in (0, DIMENSIONS):
+            self.table[self.maps + first:, :DIMENSIONS][:DIMENSIONS] = np.eye(DIMENSIONS)[:, np.roll(np.arange(DIMENSIONS), first // 2)]
+        self.table[self.groups:self.words, DIMENSIONS] = np.log(self.group_share)
+        self.table[self.words:self.maps, DIMENSIONS] = np.log(counts / totals[groups])
+        self.table[:, -1] = 1
+
+    def _ahead(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """The vectors predicted after two ids, with a one for the bias."""
+        maps = self.table[self.maps:, :DIMENSIONS]
+        ahead = np.ones((len(far), DIMENSIONS + 1), dtype=np.float32)
+        ahead[:, :-1] = self.table[far, :DIMENSIONS] @ maps[:DIMENSIONS] + self.table[near, :DIMENSIONS] @ maps[DIMENSIONS:]
+        return ahead
+
+    def _step(self, ids: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+        own = self.table[ids]
+        own[:, -1] += np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
+        own[:, :slopes.shape[1]] -= rate * slopes / np.sqrt(own[:, -1:])
+        self.table[ids] = own
+
+    def learn(self, far: np.ndarray, near: np.ndarray, ids: np.ndarray, rate: float, rng: np.random.Generator) -> None:
+        """One step of noise-contrastive estimation on ids that followed two others."""
+        table, groups, width = self.table, group_of(ids), DIMENSIONS + 1
+        ahead = self._ahead(far, near)
+        # the group, against groups drawn by frequency for the whole batch
+        drawn = np.minimum(np.searchsorted(np.cumsum(self.group_share), rng.random(GROUP_NOISE)), len(self.group_share) - 1)
+        shift = np.log(GROUP_NOISE * self.group_share)
+        noise = table[self.groups + drawn, :width]
+        true = table[self.groups + groups, :width]
+        off = _sigmoid(np.einsum("ij,ij->i", ahead, true) - shift[groups]) - 1
+        noise_off = _sigmoid(ahead @ noise.T - shift[drawn])
+        back = off[:, None] * true + noise_off @ noise
+        targets, slopes = [self.groups + groups, self.groups + drawn], [off[:, None] * ahead, noise_off.T @ ahead]
+        # the word in its group, against others of the group drawn evenly
+        own = np.flatnonzero(ids > SHARED)  # the first own word is alone in its group
+        if len(own):
+            root = groups[own] - SHARED
+            first = root * root
+            count = np.minimum(2 * root + 1, self.size - SHARED - first)
+            others = (first + SHARED)[:, None] + (rng.random((len(own), WORD_NOISE)) * count[:, None]).astype(np.int64)
+            asked = self.words + np.concatenate([ids[own][:, None], others], axis=1)
+            vectors = table[asked, :width]
+            off = _sigmoid(np.einsum("ijk,ik->ij", vectors, ahead[own]) - np.log(WORD_NOISE / count)[:, None].astype(np.float32))
+            off[:, 0] -= 1
+            back[own] += np.einsum("ij,ijk->ik", off, vectors)
+            targets.append(asked.ravel())
+            slopes.append((off[:, :, None] * ahead[own][:, None, :]).reshape(-1, width))
+        back = back[:, :DIMENSIONS]
+        maps = table[self.maps:, :DIMENSIONS]
+        before = np.concatenate([table[far, :DIMENSIONS].T @ back, table[near, :DIMENSIONS].T @ back])
+        context = _summed(np.concatenate([far, near]), np.concatenate([back @ maps[:DIMENSIONS].T, back @ maps[DIMENSIONS:].T]))
+        self._step(*_summed(np.concatenate(targets), np.concatenate(slopes)), rate)
+        self._step(*context, rate)
+        self._step(np.arange(self.maps, len(table)), before, rate)
+
+    def log_probabilities(self, far: np.ndarray, near: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """log10 P(id | the two before)."""
+        width, groups, ahead = DIMENSIONS + 1, group_of(ids), self._ahead(far, near)
+        logs = np.zeros(len(ids))
+
+        def add(rows: np.ndarray | slice, targets: np.ndarray, chosen: np.ndarray) -> None:
+            scores = ahead[rows] @ targets.T
+            scores -= scores.max(axis=1, keepdims=True)
+            own = scores[np.arange(len(chosen)), chosen]
+            logs[rows] += own - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+        for i in range(0, len(ids), SCORED_AT_ONCE):
+            add(slice(i, i + SCORED_AT_ONCE), self.table[self.groups:self.words, :width], groups[i:i + SCORED_AT_ONCE])
+        order = np.argsort(groups, kind="stable")
+        bounds = np.searchsorted(groups[order], np.arange(SHARED, self.words - self.groups + 1))
+        for root in np.flatnonzero(np.diff(bounds)).tolist():
+            first = SHARED + root * root
+            targets = self.table[self.words + first:min(self.words + first + 2 * root + 1, self.maps), :width]
+            for i in range(bounds[root], bounds[root + 1], SCORED_AT_ONCE):
+                rows = order[i:min(i + SCORED_AT_ONCE, bounds[root + 1])]
+                add(rows, targets, ids[rows] - first)
+        return logs / math.log(10)
 
 
 @dataclass
 class Vocabulary:
-    """Counts of the most frequent words, sorted by hash, and the class of each."""
+    """Counts of the most frequent words, sorted by hash, and the id of each."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    own_class: np.ndarray  # 0 if a word shares the class of its ending
+    own_id: np.ndarray  # 0 if a word shares the id of its ending
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(count, own class) of each word; -1 and 0 if it is not among the frequent ones."""
+        """(count, own id) of each word; -1 and 0 if it is not among the frequent ones."""
         if not len(self.hashes):
             return np.full(len(hashes), -1), np.zeros(len(hashes), dtype=np.int64)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         hit = self.hashes[at] == hashes
-        return np.where(hit, self.counts[at], -1), np.where(hit, self.own_class[at], 0)
+        return np.where(hit, self.counts[at], -1), np.where(hit, self.own_id[at], 0)
 
 
 def _tokens(batch: pa.RecordBatch):
@@ -110,69 +194,104 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(endings[first]), pa.array(n)], names=["word", "ending", "n"])
 
 
-def _classes(vocabulary: Vocabulary, rows: np.ndarray, hashes: np.ndarray, endings: np.ndarray, count: int):
-    """Classes of all tokens, with class 0 as the end of each text, and each end's place."""
+def _ids(vocabulary: Vocabulary, rows: np.ndarray, hashes: np.ndarray, endings: np.ndarray, count: int):
+    """Ids of all tokens, with 0 as the end of each text, and each end's place."""
     n, own = vocabulary.look_up(hashes)
-    classes = np.where(own > 0, own, CLASSES - ENDINGS + endings)
     ends = np.searchsorted(rows, np.arange(count), side="right") + np.arange(count)
     line = np.zeros(len(hashes) + count, dtype=np.int64)
-    line[np.arange(len(rows)) + rows] = classes
+    line[np.arange(len(rows)) + rows] = np.where(own > 0, own, 1 + endings)
     return line, ends, n, own
 
 
-def _contexts(line: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The two classes before each token as one number; both are 0 at the start of a text."""
+def _before(line: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The second and the first id before each token; both are 0 at the start of a text."""
     near, far = np.zeros_like(line), np.zeros_like(line)
     near[1:] = line[:-1]
     far[2:] = line[:-2]
     starts = np.append(0, ends[:-1] + 1)
     far[starts] = 0
-    return far * CLASSES + near
+    return far, near
 
 
 @dataclass
 class WordModel:
     vocabulary: Vocabulary
-    table: np.ndarray  # log10 probability of a class by the two before
-    class_total: np.ndarray  # log10 of the words and types in each class, plus one
+    vectors: WordVectors
+    shared_total: np.ndarray  # log10 of the words and types that share each id, plus one
     train_tokens: int
     train_types: int
     train_texts: int
 
 
+def _trained(documents: DataFrame, vocabulary: Vocabulary, vectors: WordVectors, tokens: int) -> WordVectors:
+    """``vectors`` after several rounds in which copies learn from shares of the texts."""
+    context = documents.sparkSession.sparkContext
+    passes = min(MOST_PASSES, -(-LEAST_TRAINED // max(1, tokens)))
+    repeats = -(-passes // ROUNDS)
+    copies = max(1, min(context.defaultParallelism, tokens * passes // LEAST_TRAINED))
+    for turn in range(ROUNDS):
+        shared = context.broadcast((vocabulary, vectors))
+        rate = RATE * (1 - turn / ROUNDS)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, own = shared.value
+            before, rng = own.table[:, -1].copy(), np.random.default_rng(turn)
+            for batch in batches:
+                for part, rows, hashes, endings in _tokens(batch):
+                    line, ends, _, _ = _ids(known, rows, hashes, endings, part.stop - part.start)
+                    far, near = _before(line, ends)
+                    for _ in range(repeats):
+                        order = rng.permutation(len(line))
+                        for i in range(0, len(line), BATCH):
+                            at = order[i:i + BATCH]
+                            own.learn(far[at], near[at], line[at], rate, rng)
+            changed = np.flatnonzero(own.table[:, -1] != before)
+            cuts = np.flatnonzero(np.diff(changed // BLOCK, prepend=-1))
+            for ids in np.split(changed, cuts[1:]) if len(changed) else ():
+                yield pa.RecordBatch.from_arrays([pa.array([int(ids[0]) // BLOCK]), pa.array([ids.tobytes()]), pa.array([own.table[ids].tobytes()])],
+                                                 names=["block", "ids", "weights"])
+
+        def average(blocks: pa.Table) -> pa.Table:
+            ids = np.concatenate([np.frombuffer(x.as_py(), dtype=np.int64) for x in blocks["ids"]])
+            weights = np.concatenate([np.frombuffer(x.as_py(), dtype=np.float32) for x in blocks["weights"]]).reshape(len(ids), -1)
+            found, sums = _summed(ids, weights)
+            sums /= np.unique(ids, return_counts=True)[1][:, None]
+            return pa.table({"block": blocks["block"][:1], "ids": [found.tobytes()], "weights": [sums.tobytes()]})
+
+        share = documents if passes > 1 else documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn)
+        schema = "block long, ids binary, weights binary"
+        for row in share.coalesce(copies).mapInArrow(learn, schema).groupBy("block").applyInArrow(average, schema).toLocalIterator():
+            ids = np.frombuffer(row["ids"], dtype=np.int64)
+            vectors.table[ids] = np.frombuffer(row["weights"], dtype=np.float32).reshape(len(ids), -1)
+        shared.unpersist()
+    return vectors
+
+
 def learn_words(documents: DataFrame) -> tuple[WordModel, DataFrame]:
     """The model of rows (doc_id, text), and the counts (word, ending, n) of all their words."""
     documents = documents.select("doc_id", F.col("text").cast("string"))
     counts = documents.mapInArrow(_word_counts, "word long, ending long, n long")
     counts = stored(counts.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
     texts = documents.count()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()  # a fixed number of rows
+    single = counts.where(F.col("n") >= OWN_VECTOR_COUNT).count()
+    top = counts.orderBy(F.desc("n"), "word").limit(max(single, FREQUENT_WORDS)).toPandas()
     own = np.zeros(len(top), dtype=np.int64)
-    single = min(len(top), CLASSES - ENDINGS - 1)
-    own[:single] = np.arange(1, single + 1)
+    own[:single] = np.arange(SHARED, SHARED + single)
     order = np.argsort(top["word"].to_numpy())
     vocabulary = Vocabulary(*(np.asarray(x, dtype=np.int64)[order] for x in (top["word"], top["n"], own)))
 
     totals = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types")).toPandas()
-    size = np.zeros(CLASSES)
-    size[CLASSES - ENDINGS + totals["ending"].to_numpy(dtype=int)] = totals["n"] + totals["types"] + 1
-    np.subtract.at(size, CLASSES - ENDINGS + top["ending"].to_numpy(dtype=int)[:single], top["n"].to_numpy()[:single] + 1)
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = np.zeros(CLASSES ** 3, dtype=np.int64)
-            for own_rows, rows, hashes, endings in _tokens(batch):
-                line, ends, _, _ = _classes(vocabulary, rows, hashes, endings, own_rows.stop - own_rows.start)
-                table += np.bincount(_contexts(line, ends) * CLASSES + line, minlength=len(table))
-            cells = np.flatnonzero(table)
-            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(table[cells])], names=["cell", "n"])
-
-    cells = documents.mapInArrow(follow, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()  # CLASSES ** 3 at most
-    follows = np.zeros(CLASSES ** 3)
-    follows[cells["cell"].to_numpy(dtype=int)] = cells["n"]
-    table = train_class_model(follows.reshape(-1, CLASSES))
+    size, seen = np.zeros(SHARED), np.zeros(SHARED + single)
+    endings, n = 1 + top["ending"].to_numpy(dtype=int)[:single], top["n"].to_numpy(dtype=float)[:single]
+    size[1 + totals["ending"].to_numpy(dtype=int)] = totals["n"] + totals["types"] + 1
+    np.subtract.at(size, endings, n + 1)
+    seen[0], seen[1:SHARED], seen[SHARED:] = texts, size[1:], n
+    tokens = int(totals["n"].sum()) + texts
+    vectors = WordVectors(seen)
+    if texts:
+        vectors = _trained(documents, vocabulary, vectors, tokens)
     types = int(totals["types"].sum()) + (texts > 0)
-    return WordModel(vocabulary, table, np.log10(np.maximum(size, 1)), int(totals["n"].sum()) + texts, types, texts), counts
+    return WordModel(vocabulary, vectors, np.log10(np.maximum(size, 1)), tokens, types, texts), counts
 
 
 def scored(documents: DataFrame, model: WordModel, counts: DataFrame) -> DataFrame:
@@ -182,28 +301,28 @@ def scored(documents: DataFrame, model: WordModel, counts: DataFrame) -> DataFra
     frequencies alone, with one added to each count, and score by the model.  A null or
     empty text has one token, its end.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # its tables have fixed sizes
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # grows with the words that have vectors, not with the texts
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
             for part, rows, hashes, endings in _tokens(batch):
                 count = part.stop - part.start
-                line, ends, n, single = _classes(own.vocabulary, rows, hashes, endings, count)
-                steps = own.table[_contexts(line, ends), line].astype(float) - own.class_total[line] * (line >= CLASSES - ENDINGS)
-                by_class = np.add.reduceat(steps, np.append(0, ends[:-1] + 1))
+                line, ends, n, single = _ids(own.vocabulary, rows, hashes, endings, count)
+                steps = own.vectors.log_probabilities(*_before(line, ends), line) - np.where(line < SHARED, own.shared_total[np.minimum(line, ENDINGS)], 0)
+                by_id = np.add.reduceat(steps, np.append(0, ends[:-1] + 1))
                 log_n = np.log10(np.maximum(n, 0) + 1)
                 sums = [np.bincount(rows, x, minlength=count) for x in (np.ones(len(rows)), n > 0, log_n, np.where(single > 0, 0, log_n))]
                 rare = n < 0
                 cuts = np.concatenate(([0], np.cumsum(np.bincount(rows[rare], minlength=count)))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.start, count), *(pa.array(x.astype(np.int64)) for x in sums[:2]), *(pa.array(x) for x in (*sums[2:], by_class)),
+                    [batch.column(0).slice(part.start, count), *(pa.array(x.astype(np.int64)) for x in sums[:2]), *(pa.array(x) for x in (*sums[2:], by_id)),
                      pa.ListArray.from_arrays(pa.array(cuts), pa.array(hashes[rare]))],
-                    names=["doc_id", "n_words", "n_known", "log_counts", "log_shares", "by_class", "rare"])
+                    names=["doc_id", "n_words", "n_known", "log_counts", "log_shares", "by_id", "rare"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     rows = stored(documents.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        score, f"doc_id {kind}, n_words long, n_known long, log_counts double, log_shares double, by_class double, rare array<long>"), "scores")
+        score, f"doc_id {kind}, n_words long, n_known long, log_counts double, log_shares double, by_id double, rare array<long>"), "scores")
     rare = rows.select("doc_id", F.explode("rare").alias("word")).join(counts, "word").groupBy("doc_id").agg(
         F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
     end = math.log10(model.train_texts + 1)
@@ -212,7 +331,7 @@ def scored(documents: DataFrame, model: WordModel, counts: DataFrame) -> DataFra
     return rows.drop("rare").join(rare, "doc_id", "left").select(
         "doc_id", n_tokens.alias("n_tokens"), (F.col("n_known") + more + int(model.train_texts > 0)).alias("n_known"),
         (F.col("log_counts") + logs + end - n_tokens * math.log10(model.train_tokens + model.train_types + 1)).alias("base_score"),
-        (F.col("by_class") + F.col("log_shares") + logs).alias("score"))
+        (F.col("by_id") + F.col("log_shares") + logs).alias("score"))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

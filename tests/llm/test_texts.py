@@ -151,6 +151,23 @@ def test_language_model(spark, documents, texts, nothing):
     model, counts = language_model.learn_words(spark.createDataFrame(turns[:40], "doc_id long, text string"))
     rows = language_model.scored(spark.createDataFrame([*turns[40:], (99, None)], "doc_id long, text string"), model, counts).collect()
     assert all(r["score"] > 0.6 * r["base_score"] and r["n_known"] == r["n_tokens"] for r in rows if r["doc_id"] != 99)  # held out
-    assert np.allclose((10.0 ** model.table).sum(axis=1), 1, atol=1e-3)
+    ids = np.arange(model.vectors.size)
+    for far in ids:
+        for near in ids:
+            assert np.isclose((10.0 ** model.vectors.log_probabilities(np.full_like(ids, far), np.full_like(ids, near), ids)).sum(), 1, atol=1e-3)
     model, counts = language_model.learn_words(nothing)
     assert language_model.scored(documents, model, counts).count() == len(texts)
+
+
+def test_language_model_tells_many_words_apart(spark):
+    rng, n = random.Random(6), 150
+    pairs = [f"k{i}a m{i}a" for i in range(n)]  # made-up words with the same last letter
+    turns = [(i, " ".join(rng.choices(pairs, k=300))) for i in range(80)]
+    model, counts = language_model.learn_words(spark.createDataFrame(turns, "doc_id long, text string"))
+    asked = [(i, pairs[i]) for i in range(n)] + [(n + i, f"k{i}a m{(i + 7) % n}a") for i in range(n)]
+    rows = language_model.scored(spark.createDataFrame(asked, "doc_id long, text string"), model, counts).collect()
+    score = {r["doc_id"]: r["score"] for r in rows}
+    assert all(score[i] > score[n + i] + 0.5 for i in range(n))
+    ids = np.arange(model.vectors.size)
+    assert len(ids) == language_model.SHARED + 2 * n
+    assert np.isclose((10.0 ** model.vectors.log_probabilities(np.full_like(ids, 40), np.full_like(ids, 90), ids)).sum(), 1, atol=1e-3)
