@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.llm.encoders import tokenizer_file
-from staffwise.llm.language import UNDETERMINED, learn_languages, with_language
+from staffwise.llm.language import in_known_languages, learn_languages
 from staffwise.llm.ngram_join import near_duplicate_groups
 from staffwise.llm.packing import packed
 from staffwise.llm.repeats import whole_characters, without_repeats
@@ -19,8 +19,11 @@ from staffwise.llm.tables import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: without text or without a letter."""
-    return with_language(docs, learn_languages(docs)).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """Drop documents without a letter and those that fit no language of the labelled ones.
+
+    Without labels no language can be learned, and every document with a letter stays.
+    """
+    return in_known_languages(docs, learn_languages(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ TEXTS_PER_LANGUAGE = 5_000
 WORDS = 100_000
 GRAMS = 100_000
 LONGEST_GRAM = 4
+MOST_SURPRISE, SHORT_SURPRISE = 3.0, 8.0
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 3, 1
 
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -62,6 +64,34 @@ class LanguageModel:
         best = int(odds.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
 
+    @cached_property
+    def _pairs(self) -> tuple[dict[str, int], np.ndarray]:
+        """How much rarer each pair of letters is in each language than its usual pair; the last row is for unknown pairs."""
+        pairs = [g for g in self.grams if len(g) == 2]
+        if not pairs:
+            return {}, self.weights[-1:]
+        logs = self.weights[[self.grams[g] for g in pairs]]
+        usual = (np.exp(logs) * logs).sum(axis=0) / np.exp(logs).sum(axis=0)
+        return {g: i for i, g in enumerate(pairs)}, usual - np.concatenate([logs, logs.min(axis=0, keepdims=True)])
+
+    def surprise(self, text: str, language: str) -> tuple[float, int]:
+        """How much rarer the text's pairs of letters are than usual in the language, as a mean logarithm, and their number."""
+        rows, rarer = self._pairs
+        found = [rows.get(marked[i:i + 2], -1) for w in _WORDS.findall(text.lower()) for marked in (f" {w} ",) for i in range(len(w) + 1)]
+        return (float(rarer[found, self.languages.index(language)].mean()) if found else 0.0), len(found)
+
+    def recognises(self, text: str | None) -> bool:
+        """Whether a text has letters and fits its likeliest language; any language will do if none was learned.
+
+        A short text may differ more from the usual, as its mean varies more.
+        """
+        if not text or not any(c.isalpha() for c in text):
+            return False
+        if not self.languages or not self._pairs[0]:
+            return True
+        surprise, pairs = self.surprise(text, self.predict(text)[0])
+        return surprise <= MOST_SURPRISE + SHORT_SURPRISE / max(1, pairs) ** 0.5
+
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, gram, n): counts of words, written with a bar before them, and of n-grams."""
@@ -140,6 +170,18 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.mapInArrow(predict, f"{schema}, lang_pred string, score double")
 
 
+def in_known_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows whose ``text`` the model recognises."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by WORDS and GRAMS
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        for batch in batches:
+            yield batch.filter(pa.array([own.recognises(x.as_py()) for x in batch.column("text")], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def in_fold(doc_id: str, folds: int, fold: int):
     """Whether the CRC-32 of the id, written as text, leaves ``fold`` when divided by ``folds``."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from staffwise.llm import language, language_model, ngram_join, packing, repeats, suffix_arrays, tokens, wavelet
 from staffwise.llm.encoders import encoder, tokenizer_file
 from staffwise.session import scratch_path
@@ -145,6 +146,17 @@ def test_language(spark, nothing):
     assert {r["lang_pred"] for r in language.with_language(asked, untaught).collect()} == {"und"}
 
 
+def test_pipeline_keeps_texts_that_fit_a_language(spark):
+    rng = random.Random(1)
+    own = {"aa": ["kuma", "tolo", "rika", "sano"], "bb": ["strent", "whilth", "grond", "thlem"]}  # made-up languages
+    rows = [(i, " ".join(rng.choice(own[lang]) for _ in range(20)), lang) for i, lang in enumerate(["aa", "bb"] * 40)]
+    odd = [(100, "xqzj vvkq jxxw " * 20, None), (101, "это русский текст " * 20, None), (102, "12 !", None), (103, None, None)]  # the first is made-up noise
+    schema = "doc_id long, text string, lang string"
+    kept = lambda docs: {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(docs, schema), "").collect()}
+    assert kept(rows + odd) == set(range(80))
+    assert kept([(i, text, None) for i, text, _ in rows + odd]) == {*range(80), 100, 101}
+
+
 def test_language_model(spark, documents, texts, nothing):
     rng = random.Random(5)
     turns = [(i, " ".join(f"{a} {b}" for a, b in rng.choices([("red", "wine"), ("blue", "sky"), ("old", "dog")], k=30))) for i in range(60)]
