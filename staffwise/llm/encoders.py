@@ -1,8 +1,10 @@
 """Encode texts to the token ids of byte-level BPE tokenizer files.
 
 ``Encoder`` gives what the tokenizers library gives for the same file, without added
-special tokens, truncation or padding.  Texts in the Latin-1 range, where the split rules
-are simple, take a faster route with the same vocabulary; all others go to the library.
+special tokens, truncation or padding.  Where a vocabulary works word by word, what stands
+between two ASCII spaces is encoded once and remembered.  Texts in the Latin-1 range, where
+the split rules are simple, take a faster route with the same vocabulary; others go to the
+library.  Long stretches without a split, in any script, are encoded in halves.
 """
 
 from __future__ import annotations
@@ -10,11 +12,15 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
 
 LEAF_CHARACTERS = 256
+LEAF_THREADS = 2
+REMEMBERED_CHUNKS = 500_000
 END = "\0"
 
 # Latin-1 without control characters and the digits that are not decimal
@@ -36,6 +42,21 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class _Remembered(dict):
+    """The ids, as bytes, of what stands between spaces; worked out when first asked for."""
+
+    def __init__(self, encode: Callable[[str | bytes], Iterable[int]]) -> None:
+        self.encode = encode
+
+    def __missing__(self, chunk: str | bytes) -> bytes:
+        ids = array("I", self.encode(chunk)).tobytes()
+        if len(chunk) <= LEAF_CHARACTERS:
+            if len(self) >= REMEMBERED_CHUNKS:
+                self.clear()
+            self[chunk] = ids
+        return ids
+
+
 class Encoder:
     def __init__(self, path: str) -> None:
         import tiktoken
@@ -51,42 +72,65 @@ class Encoder:
         special = {x["content"] for x in described["added_tokens"]}
         self.marks = tuple(special)
         self.names = {i: t for t, i in self.library.get_vocab(with_added_tokens=True).items()}
-        codes = _byte_characters()
+        self.codes = _byte_characters()
+        self.chunks = _Remembered(self._chunk)
 
         def as_bytes(token: str) -> bytes:
             end = b""
             if suffix and token.endswith(suffix):
                 token, end = token[:-len(suffix)], END.encode()
-            return bytes(codes[c] for c in token) + end
+            return bytes(self.codes[c] for c in token) + end
 
         ranks = {as_bytes(t): i for t, i in described["model"]["vocab"].items() if t not in special}
         self.fast = tiktoken.Encoding(path, pat_str=r"[^\x00]*\x00|[^\x00]+" if suffix else _SPLIT,
                                       mergeable_ranks=ranks, special_tokens={})
+        self.unsplit = tiktoken.Encoding(f"{path}:unsplit", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, as unsigned 32-bit numbers."""
+        plain = self._is_plain(text)
+        if self.by_word:  # no token and no split rule reaches across a space
+            chunks = text.lower().split() if plain else text.encode().split()
+            return np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), dtype=np.uint32)
+        if plain and max(map(len, text.split(" "))) <= LEAF_CHARACTERS:
+            return self.fast.encode_to_numpy(text)
+        return np.array(self._with_long_words(_PIECES.findall(text), "") if plain else self._by_library(text), dtype=np.uint32)
+
+    def _is_plain(self, text: str) -> bool:
         try:
-            plain = not text.encode("latin-1").translate(None, _PLAIN) and not any(m in text for m in self.marks)
+            return not text.encode("latin-1").translate(None, _PLAIN) and not any(m in text for m in self.marks)
         except UnicodeEncodeError:
-            plain = False
-        if not plain:
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
-        if not self.by_word:
-            if max(map(len, text.split(" ")), default=0) > LEAF_CHARACTERS:
-                return self._with_long_words(_PIECES.findall(text), "")
-            return self.fast.encode_to_numpy(text)
-        words = _WORDS.findall(text.lower())
-        if not words:
-            return np.zeros(0, dtype=np.uint32)
-        if max(map(len, words)) > LEAF_CHARACTERS:
-            return self._with_long_words(words, END)
-        return self.fast.encode_to_numpy(END.join(words) + END)
-
-    def _with_long_words(self, words: list[str], end: str) -> np.ndarray:
+            return False
+
+    def _chunk(self, chunk: str | bytes) -> list[int]:
+        """The ids of a chunk: lower-cased text from a plain text, or UTF-8 from any other."""
+        if isinstance(chunk, bytes):
+            text = chunk.decode()
+            if not self._is_plain(text):
+                return self._by_library(text)
+            chunk = text.lower()
+        return self._with_long_words(_WORDS.findall(chunk), END)
+
+    def _by_library(self, text: str) -> list[int]:
+        """Encode with the library, but long stretches piece by piece."""
+        if max(map(len, text.split(" "))) <= LEAF_CHARACTERS:
+            return self.library.encode(text, add_special_tokens=False).ids
+        ids: list[int] = []
+        for part in re.split(f"({'|'.join(map(re.escape, self.marks))})", text) if self.marks else [text]:
+            if part in self.marks:
+                ids.append(self.library.token_to_id(part))
+                continue
+            if self.library.normalizer:
+                part = self.library.normalizer.normalize_str(part)
+            for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(part):
+                ids += self.encode_unsplit(bytes(map(self.codes.__getitem__, piece)).decode() + (END if self.by_word else ""))
+        return ids
+
+    def _with_long_words(self, words: list[str], end: str) -> list[int]:
         ids: list[int] = []
         for word in words:
             ids += self.encode_unsplit(word + end)
-        return np.array(ids, dtype=np.uint32)
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """What the library decodes, special tokens included."""
@@ -102,8 +146,8 @@ class Encoder:
         """
         if len(text) <= LEAF_CHARACTERS:
             return self._piece(text.encode())
-        leaves = [text[i:i + LEAF_CHARACTERS].encode() for i in range(0, len(text), LEAF_CHARACTERS)]
-        parts = [self._piece(x) for x in leaves]
+        leaves = [text[i:i + LEAF_CHARACTERS] for i in range(0, len(text), LEAF_CHARACTERS)]
+        parts = self.unsplit.encode_ordinary_batch(leaves, num_threads=LEAF_THREADS)
         while len(parts) > 1:
             joined = [self._joined(a, b) for a, b in zip(parts[::2], parts[1::2])]
             parts = joined + parts[len(joined) * 2:]
