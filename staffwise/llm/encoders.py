@@ -14,7 +14,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -84,7 +84,6 @@ class Encoder:
         ranks = {as_bytes(t): i for t, i in described["model"]["vocab"].items() if t not in special}
         self.fast = tiktoken.Encoding(path, pat_str=r"[^\x00]*\x00|[^\x00]+" if suffix else _SPLIT,
                                       mergeable_ranks=ranks, special_tokens={})
-        self.unsplit = tiktoken.Encoding(f"{path}:unsplit", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, as unsigned 32-bit numbers."""
@@ -132,6 +131,13 @@ class Encoder:
             ids += self.encode_unsplit(word + end)
         return ids
 
+    @cached_property
+    def _unsplit(self):
+        """The vocabulary without split rules."""
+        import tiktoken
+
+        return tiktoken.Encoding(f"{self.fast.name}:unsplit", pat_str=r"(?s).+", mergeable_ranks=self.fast._mergeable_ranks, special_tokens={})
+
     def decode(self, ids: np.ndarray) -> str:
         """What the library decodes, special tokens included."""
         if self.library.decoder is None:
@@ -147,7 +153,7 @@ class Encoder:
         if len(text) <= LEAF_CHARACTERS:
             return self._piece(text.encode())
         leaves = [text[i:i + LEAF_CHARACTERS] for i in range(0, len(text), LEAF_CHARACTERS)]
-        parts = self.unsplit.encode_ordinary_batch(leaves, num_threads=LEAF_THREADS)
+        parts = self._unsplit.encode_ordinary_batch(leaves, num_threads=LEAF_THREADS)
         while len(parts) > 1:
             joined = [self._joined(a, b) for a, b in zip(parts[::2], parts[1::2])]
             parts = joined + parts[len(joined) * 2:]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwise.llm.encoders import encoder, tokenizer_file
+from staffwise.llm.tables import stored
 from staffwise.session import scratch_path
 
 SHARD_TOKENS = 1 << 21
@@ -36,13 +37,15 @@ class WaveletMatrix:
     def build(cls, tokens: np.ndarray, digits: int | None = None) -> WaveletMatrix:
         digits = digits or max(1, int(tokens.max(initial=0)).bit_length())
         tokens = tokens.astype(np.uint16 if digits <= 16 else np.uint32)
-        zeros, planes = [], []
+        zeros, planes, following = [], [], np.empty_like(tokens)
         for digit in reversed(range(digits)):
-            ones = (tokens >> digit & 1).astype(bool)
-            low = tokens[~ones]
-            zeros.append(len(low))
+            ones = (tokens & tokens.dtype.type(1 << digit)).astype(bool)
+            low = len(ones) - int(np.count_nonzero(ones))
+            zeros.append(low)
             planes.append(np.packbits(ones).tobytes())
-            tokens = np.concatenate((low, tokens[ones]))
+            np.compress(ones, tokens, out=following[low:])
+            np.compress(~ones, tokens, out=following[:low])
+            tokens, following = following, tokens
         return cls(len(tokens), zeros, planes)
 
     def _bits(self, plane: int) -> np.ndarray:
@@ -139,41 +142,76 @@ def write_token_store(documents: DataFrame, tokenizer: str, path: str, end_id: i
         "compression", "zstd").parquet(path)
 
 
-def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, ids) from a store; ``start`` counts the ids of all documents before."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                tokens = WaveletMatrix(row["n_tokens"], row["zeros"], row["planes"]).tokens().view(np.int32)
-                ends = np.cumsum([0, *row["lengths"]])
-                for i in range(0, len(row["doc_ids"]), 256):
-                    own = ends[i:i + 257]
-                    ids = pa.ListArray.from_arrays(pa.array((own - own[0]).astype(np.int32)), pa.array(tokens[own[0]:own[-1]]))
-                    yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"][i:i + 256]), pa.array(own[:-1] + row["before"]), ids],
-                                                     names=["doc_id", "start", "ids"])
-
+def _shards(spark: SparkSession, path: str) -> DataFrame:
+    """The shards of a store with the number of token ids ``before`` each."""
     store = spark.read.schema(SHARD_SCHEMA).parquet(path)
     order = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
     before = store.select("first_doc", F.coalesce(F.sum("n_tokens").over(order), F.lit(0)).alias("before"))
-    return store.join(before, "first_doc").mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return store.join(stored(before, "shard-starts"), "first_doc")  # stored, so that Spark sees how small it is and leaves the shards in place
 
 
-def store_and_read_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents to a token store, and describe each as read back from it."""
-    path = scratch_path(spark, "token-store")
-    write_token_store(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file("word_bpe_49k.json"), path)
-    return with_crc32(read_token_store(spark, path)).select("doc_id", "start", "n_tokens", "ids_crc32")
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray]]:
+    """(doc_ids, ends, before, tokens) of each shard; ``ends`` starts at 0."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            tokens = WaveletMatrix(row["n_tokens"], row["zeros"], row["planes"]).tokens()
+            yield np.array(row["doc_ids"]), np.cumsum([0, *row["lengths"]]), row["before"], tokens
+
+
+def read_token_store(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, start, ids) from a store; ``start`` counts the ids of all documents before."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, ends, before, tokens in _decoded(batches):
+            for i in range(0, len(doc_ids), 256):
+                own = ends[i:i + 257]
+                ids = pa.ListArray.from_arrays(pa.array((own - own[0]).astype(np.int32)), pa.array(tokens[own[0]:own[-1]].view(np.int32)))
+                yield pa.RecordBatch.from_arrays([pa.array(doc_ids[i:i + 256]), pa.array(own[:-1] + before), ids], names=["doc_id", "start", "ids"])
 
+    return _shards(spark, path).mapInArrow(read, "doc_id long, start long, ids array<int>")
 
-def with_crc32(tokens: DataFrame) -> DataFrame:
-    """(doc_id, start, n_tokens, ids_crc32) of rows (doc_id, start, ids), over little-endian 32-bit ids."""
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def token_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32) from a store; the checksum is over little-endian 32-bit ids."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zlib
 
-        for batch in batches:
-            ids = [x.values.to_numpy().astype("<u4") for x in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([len(x) for x in ids], pa.int64()),
-                                              pa.array([zlib.crc32(x.tobytes()) for x in ids], pa.int64())],
+        for doc_ids, ends, before, tokens in _decoded(batches):
+            data = memoryview(tokens.astype("<u4")).cast("B")
+            checksums = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (doc_ids, ends[:-1] + before, np.diff(ends), checksums)],
                                              names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return tokens.select("doc_id", "start", "ids").mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return _shards(spark, path).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def count_tokens(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """(token, n): how often a store holds each of the ``tokens``, counted in the compressed shards."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, zeros, planes in zip(*(x.to_pylist() for x in batch.columns)):
+                matrix = WaveletMatrix(size, zeros, planes)
+                yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.int64()), pa.array([matrix.count(x) for x in tokens], pa.int64())], names=["token", "n"])
+
+    store = spark.read.schema(SHARD_SCHEMA).parquet(path).select("n_tokens", "zeros", "planes")
+    return store.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+
+
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """(doc_id, position) of each occurrence of ``token`` in a store, looked up in the compressed shards."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_ids, lengths, size, zeros, planes in zip(*(x.to_pylist() for x in batch.columns)):
+                places, ends = WaveletMatrix(size, zeros, planes).occurrences(token), np.cumsum([0, *lengths])
+                owner = np.searchsorted(ends, places, side="right") - 1
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(doc_ids, dtype=np.int64)[owner]), pa.array(places - ends[owner], pa.int64())],
+                                                 names=["doc_id", "position"])
+
+    store = spark.read.schema(SHARD_SCHEMA).parquet(path).select("doc_ids", "lengths", "n_tokens", "zeros", "planes")
+    return store.mapInArrow(find, "doc_id long, position long")
+
+
+def store_and_read_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a token store, and describe each as read back from it."""
+    path = scratch_path(spark, "token-store")
+    write_token_store(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file("word_bpe_49k.json"), path)
+    return token_checksums(spark, path)

@@ -86,7 +86,7 @@ def test_suffix_arrays():
 def test_encoder_equals_the_library(texts, name):
     own, library = encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
     rng = random.Random(2)
-    glued = ["".join(rng.choice(["un", "re", "ing", "tion", "'s", "É", "_", "4", "the"]) for _ in range(900)) for _ in range(8)]
+    glued = ["中文" * 400 + "。" + "日本語" * 300 + "<|endoftext|>x", "word “" + "é" * 400 + "”", *["".join(rng.choice(["un", "re", "ing", "tion", "'s", "É", "_", "4", "the"]) for _ in range(900)) for _ in range(8)]]
     for text in [*(t or "" for t in texts.values()), *glued, "\0a\0", "x́", "a\x85b\xa0c"]:
         ids = library.encode(text, add_special_tokens=False).ids
         assert own.encode(text).tolist() == ids
@@ -103,11 +103,18 @@ def test_encoded_documents_round_trip(documents, texts, nothing):
 def test_token_store(spark, documents, texts, nothing):
     path, library = scratch_path(spark, "store"), Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     wavelet.write_token_store(documents, tokenizer_file("word_bpe_49k.json"), path)
-    start = 0
+    start, held = 0, {}
+    checksums = {r["doc_id"]: r[1:] for r in wavelet.token_checksums(spark, path).collect()}
     for row in sorted(wavelet.read_token_store(spark, path).collect()):
-        ids = library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids + [1]
+        ids = held[row["doc_id"]] = library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids + [1]
         assert (row["start"], row["ids"]) == (start, ids)
+        assert checksums[row["doc_id"]] == (start, len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes()))
         start += len(ids)
+    common = collections.Counter(x for ids in held.values() for x in ids)
+    asked = [1, common.most_common(1)[0][0], 49_000]
+    assert {r["token"]: r["n"] for r in wavelet.count_tokens(spark, path, asked).collect()} == {x: common[x] for x in asked}
+    for token in asked:
+        assert sorted(map(tuple, wavelet.find_token(spark, path, token).collect())) == sorted((i, k) for i, ids in held.items() for k, x in enumerate(ids) if x == token)
     values = np.random.default_rng(0).integers(0, 300, 5000)
     matrix = wavelet.WaveletMatrix.build(values)
     assert matrix.tokens().tolist() == values.tolist() and [matrix.access(i) for i in (0, 7, 4999)] == values[[0, 7, 4999]].tolist()
