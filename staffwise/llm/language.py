@@ -21,9 +21,7 @@ from pyspark.sql import functions as F
 from staffwise.llm.tables import stored
 
 UNDETERMINED = "und"
-TEXTS_PER_LANGUAGE = 5_000
-WORDS = 100_000
-GRAMS = 100_000
+TEXTS_PER_LANGUAGE = 2_000
 LONGEST_GRAM = 4
 MOST_SURPRISE, SHORT_SURPRISE = 3.0, 8.0
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 3, 1
@@ -116,8 +114,8 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     """Learn from rows (doc_id, text, lang); those without text or lang are left out.
 
     The model is a classifier fitted on a bounded sample: about ``texts_per_language`` texts
-    of each language, chosen by the hash of doc_id, or all if there are fewer.  It keeps the
-    most frequent ``WORDS`` words and ``GRAMS`` n-grams.
+    of each language, chosen by the hash of doc_id, or all if there are fewer.  It keeps every
+    word and n-gram of that sample, whose size bounds the model.
     """
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -131,10 +129,8 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     columns = [f"n{i}" for i in range(len(languages))]
     totals = stored(counts.groupBy("gram").agg(*[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(name)
                                                  for lang, name in zip(languages, columns)]), "language-counts")
-    total = sum(map(F.col, columns))
     is_word = F.col("gram").startswith("|")
-    best = [totals.where(which).orderBy(total.desc(), "gram").limit(size) for which, size in ((is_word, WORDS), (~is_word, GRAMS))]
-    tables = [x.toPandas() for x in best]
+    tables = [totals.where(which).orderBy("gram").toPandas() for which in (is_word, ~is_word)]  # bounded by the sample
     weights, maps, first = [], [], 0
     for table in tables:
         names = table["gram"].str.removeprefix("|")
@@ -157,7 +153,7 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     former ones of these two names.
     """
     documents = documents.drop("lang_pred", "score")
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by WORDS and GRAMS
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the sample it was learned from
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
@@ -172,14 +168,14 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def in_known_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows whose ``text`` the model recognises."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by WORDS and GRAMS
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the sample it was learned from
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("boolean")
+    def recognised(texts: pa.Array) -> pa.Array:  # only texts go to Python, and one bit each comes back
         own = shared.value
-        for batch in batches:
-            yield batch.filter(pa.array([own.recognises(x.as_py()) for x in batch.column("text")], pa.bool_()))
+        return pa.array([own.recognises(x.as_py()) for x in texts], pa.bool_())
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.where(recognised(F.col("text").cast("string")))
 
 
 def in_fold(doc_id: str, folds: int, fold: int):

@@ -21,11 +21,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from staffwise.llm.hashing import BASE_INVERSE, mixed, powers, running_sums, text_slices
 from staffwise.llm.suffix_arrays import BLOCK_BYTES, equal_windows
@@ -232,35 +230,33 @@ def _extend(done, span):
     return F.when((F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] >= span["start"]), joined).otherwise(F.concat(done, F.array(span)))
 
 
-def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept = []
-        for text, spans in zip(batch.column("text"), batch.column("spans")):
-            data, at, parts = (text.as_py() or "").encode(), 0, []
-            for span in spans.as_py() or ():
-                parts.append(data[at:span["start"]])
-                at = span["end"]
-            kept.append(b"".join([*parts, data[at:]]))
-        yield batch.append_column("kept", pa.array(kept, pa.binary()))
+def _kept(as_text: bool):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for text, spans in zip(batch.column("text"), batch.column("spans")):
+                data, at, parts = (text.as_py() or "").encode(), 0, []
+                for span in spans.as_py() or ():
+                    parts.append(data[at:span["start"]])
+                    at = span["end"]
+                rest = b"".join([*parts, data[at:]])
+                kept.append(rest.decode(errors="ignore") if as_text else rest)
+            yield batch.append_column("kept", pa.array(kept, pa.string() if as_text else pa.binary()))
+    return cut
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
+def without_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
     """The documents with ``spans`` removed from their text, as bytes in ``kept``.
 
     Every copy of a repeated string goes.  A cut may fall inside a character, so the rest
-    is not always valid UTF-8.  ``spans`` is null where nothing was removed; a null text
+    is not always valid UTF-8; ``as_text`` gives text instead, without the remains of
+    characters that a cut has divided.  ``spans`` is null where nothing was removed; a null text
     counts as empty.  Other columns stay, save for former ones of these two names.
     """
     documents = documents.drop("spans", "kept")
     joined = documents.join(repeated_spans(documents), "doc_id", "left")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema.fields)
-    return joined.mapInArrow(_kept, f"{schema}, kept binary")
-
-
-@F.pandas_udf(StringType())
-def whole_characters(data: pd.Series) -> pd.Series:
-    """Text of bytes, without the remains of characters that a cut has divided."""
-    return data.map(lambda x: None if x is None else bytes(x).decode(errors="ignore"))
+    return joined.mapInArrow(_kept(as_text), f"{schema}, kept {'string' if as_text else 'binary'}")
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
