@@ -14,7 +14,7 @@ from staffwise.llm.encoders import tokenizer_file
 from staffwise.llm.language import in_known_languages, learn_languages
 from staffwise.llm.ngram_join import near_duplicate_groups
 from staffwise.llm.packing import packed
-from staffwise.llm.repeats import whole_characters, without_repeats
+from staffwise.llm.repeats import without_repeats
 from staffwise.llm.tables import stored
 
 
@@ -34,8 +34,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that repeat across or within documents; every document stays."""
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(whole_characters("kept"))
-    cleaned = without_repeats(docs).withColumn("text", text)
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.col("kept"))
+    cleaned = without_repeats(docs, as_text=True).withColumn("text", text)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
