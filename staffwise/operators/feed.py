@@ -67,14 +67,31 @@ def base_versions(base: DataFrame) -> DataFrame:
     )
 
 
-def feed_versions(feed: DataFrame) -> DataFrame:
+def conflicting_base_rows(base: DataFrame) -> DataFrame:
+    """The different rows of each key that has several in the base extract; such keys have no base version."""
+    keyed = base.select(employee_key().alias(KEY), *RAW_NAMES)
+    conflicts = base_versions(base).where(F.col("_src") == "conflict").select(KEY)
+    return keyed.join(conflicts, KEY, "left_semi").select(*RAW_NAMES).distinct()
+
+
+def feed_versions(feed: DataFrame, *extra: Column) -> DataFrame:
     """Feed rows with a usable key, in the version-row layout of :func:`base_versions`."""
     return feed.select(
         employee_key().alias(KEY), F.lit("feed").alias("_src"),
-        *VERSION_ORDER, "op", "empid", *CONTENT_COLUMNS,
+        *VERSION_ORDER, "op", "empid", *CONTENT_COLUMNS, *extra,
     ).where(F.col(KEY).isNotNull()).withColumn("empid", F.col(KEY))
 
 
+def version_rank() -> Column:
+    """What orders the versions of one employee: any delivery after the base row, then the version order."""
+    return F.struct((F.col("_src") == "feed").alias("_is_feed"), *[F.col(c) for c in VERSION_ORDER])
+
+
+def is_present() -> Column:
+    """Whether a version row stands for an employee: it is no deletion and no conflict."""
+    return (F.col("_src") != "conflict") & (F.col("op") != "D")
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Reduce version rows to one per key: the last feed version, else the base row.
 
@@ -82,16 +99,14 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     changes nothing, which makes it safe for replayed micro-batches.
     """
     payload = [c for c in versions.columns if c != KEY]
-    rank = F.struct((F.col("_src") == "feed").alias("_is_feed"), *[F.col(c) for c in VERSION_ORDER])
     reduced = versions.groupBy(KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in payload]), rank).alias("_v"))
+        F.max_by(F.struct(*[F.col(c) for c in payload]), version_rank()).alias("_v"))
     return reduced.select(KEY, *[F.col("_v")[c].alias(c) for c in payload])
 
 
 def current_rows(latest: DataFrame) -> DataFrame:
     """The current raw record of every present employee: deletions and conflicts removed."""
-    live = latest.where((F.col("_src") != "conflict") & (F.col("op") != "D"))
-    return live.select(*RAW_NAMES, "changed_at", "received_at")
+    return latest.where(is_present()).select(*RAW_NAMES, "changed_at", "received_at")
 
 
 def current_employees(base: DataFrame, feed: DataFrame) -> DataFrame:

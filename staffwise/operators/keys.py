@@ -90,6 +90,18 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def review_keys(df: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of ``df`` with their ``copies`` and the ``reason`` to set them aside.
+
+    The reason is ``missing_key`` for a null key, ``conflicting_rows`` where a key has several
+    different rows, and null for rows that may be loaded.  ``df`` is read twice.
+    """
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    conflicts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    reason = F.when(F.col(key).isNull(), "missing_key").when(F.col("_rows").isNotNull(), "conflicting_rows")
+    return rows.join(conflicts, key, "left").select(*df.columns, "copies", reason.alias("reason"))
+
+
 def require_rows(df: DataFrame, what: str = "table") -> None:
     """Raise when ``df`` has no rows."""
     if df.isEmpty():

@@ -1,10 +1,11 @@
 """The end-to-end rebuild: raw employees to stored tables and BI exports.
 
 ``rebuild_workforce_model`` reads the raw extract once, writes the clean fact
-and every later table as Parquet (replacing earlier runs), reads each stored
-table back for the next stage - which cuts lineage and gives the planner real
-sizes - and finally writes the eight CSV exports.  Row counts come from the
-written files (Parquet footers), so no stage is recomputed to count it.
+and every later table as Parquet, reads each stored table back for the next
+stage - which cuts lineage and gives the planner real sizes - and finally writes
+the eight CSV exports.  All of it is one release, which readers see when it is
+complete.  Row counts come from the written files (Parquet footers), so no stage
+is recomputed to count it.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from staffwise.operators import attrition, features, marts, star
 from staffwise.operators.cleaning import clean_employee_fact
 from staffwise.operators.keys import key_violations, require_rows
+from staffwise.operators.register import same_member
 from staffwise.plans.model import DEFAULT_AS_OF, WorkforceModel, read_raw_employees
 from staffwise.schemas import WIDE_COLUMNS
-from staffwise.session import scratch_path, work_path
-from staffwise.sources import export_csv, replace_table
+from staffwise.session import work_path
+from staffwise.sources import Releases, export_csv, read_csv_export, write_table
 
 log = logging.getLogger(__name__)
 
@@ -65,24 +67,30 @@ def publish_bi_exports(wide: DataFrame, monthly: DataFrame, clean_dims: DataFram
 
 def rebuild_workforce_model(raw: DataFrame, out_dir: str, as_of=DEFAULT_AS_OF,
                             unique_employees: bool = False) -> DataFrame:
-    """Rerun the whole chain into ``out_dir``, replacing every output; return row counts.
+    """Rerun the whole chain and publish it as the next release of ``out_dir``; return row counts.
 
-    All tables are built in a new work folder first.  An empty clean fact or a
-    violated key raises, and leaves every earlier output as it was;
+    An empty clean fact, a violated key or a run that stops midway publishes nothing;
     ``unique_employees`` also refuses null or repeated values of ``empid``.
-    Hash-key clashes of the dimensions go to ``<out_dir>/tables/key_clashes``.
+    Read a table back with ``Releases(spark, out_dir).table("tables/fact")``.
+    """
+    with Releases(raw.sparkSession, out_dir).new() as folder:
+        return build_workforce_model(raw, folder, as_of, unique_employees)
+
+
+def build_workforce_model(raw: DataFrame, folder: str, as_of=DEFAULT_AS_OF,
+                          unique_employees: bool = False, register: DataFrame | None = None) -> DataFrame:
+    """Write every table and export of one run to a new ``folder``; one row per table with its rows.
+
+    Dimension members are numbered afresh, or take their ids from a ``register`` that holds all of
+    them.  Hash-key clashes of the dimensions go to ``tables/key_clashes``.
     """
     spark = raw.sparkSession
-    base = out_dir.rstrip("/")
-    tables = f"{base}/tables"
+    tables = f"{folder}/tables"
     counts: dict[str, int] = {}
-    built: dict[str, DataFrame] = {}
-    work = scratch_path(spark, "rebuild")
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        counts[name] = replace_table(df, f"{work}/{name}")
-        built[name] = spark.read.schema(df.schema).parquet(f"{work}/{name}")
-        return built[name]
+        counts[name] = write_table(df, f"{tables}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{tables}/{name}")
 
     if unique_employees and not key_violations(raw, "empid").isEmpty():
         raise ValueError("empid is null or repeated in the raw extract; nothing was published")
@@ -102,7 +110,8 @@ def rebuild_workforce_model(raw: DataFrame, out_dir: str, as_of=DEFAULT_AS_OF,
         log.warning("%d keys of hashed dimensions stand for several members; see %s/key_clashes",
                     counts["key_clashes"], tables)
 
-    numbered = store("numbered_dimensions", star.numbered_dimensions(members))
+    numbered = store("numbered_dimensions", star.numbered_dimensions(members) if register is None else
+                     register.join(members, same_member(register, members), "left_semi").select("dimension", "member", "member_id"))
     counts.pop("numbered_dimensions")
     clean = star.clean_dimensions(numbered)
     wide = store("wide", features.tenure_buckets(features.event_features(features.coerce_dates(
@@ -111,10 +120,8 @@ def rebuild_workforce_model(raw: DataFrame, out_dir: str, as_of=DEFAULT_AS_OF,
     bi = store("bi_fact", marts.bi_employee_fact(wide))
     bi_monthly = store("bi_monthly", marts.bi_monthly_fact(monthly))
 
-    for name, table in built.items():
-        replace_table(table, f"{tables}/{name}")
     exported = {r["export"]: r["rows"] for r in
-                publish_bi_exports(wide, monthly, clean, bi, bi_monthly, f"{base}/exports")
+                publish_bi_exports(wide, monthly, clean, bi, bi_monthly, f"{folder}/exports")
                 .collect()}
     for name in ("departments", "positions", "managers", "races"):
         counts[f"bi_{name}"] = exported[f"bi/{name}"]
@@ -125,12 +132,24 @@ def rebuild_workforce_model(raw: DataFrame, out_dir: str, as_of=DEFAULT_AS_OF,
                                  "table_name string, rows bigint")
 
 
+def read_exports(releases: Releases, number: int | None = None) -> dict[str, DataFrame]:
+    """The exports of a release of the model by name, read back from their CSV files."""
+    folder = releases.path(number)
+    tables = {"showcase/wide": "wide", "showcase/monthly": "monthly", "bi/fact": "bi_fact", "bi/monthly": "bi_monthly"}
+    schemas = {name: releases.table(f"tables/{table}", number).schema for name, table in tables.items()}
+    schemas |= {name: "{} string, {} bigint".format(*_DIMENSION_NAMES[dim]) for name, dim in _DIMENSION_EXPORTS.items()}
+    return {name: read_csv_export(releases.spark, f"{folder}/exports/{name}", schemas[name]) for name in EXPORTS}
+
+
 def publish_bi_exports_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Build one run of the model over ``data_dir`` and write its eight CSV exports."""
+    """Build one run of the model over ``data_dir`` and publish its eight CSV exports."""
     model = WorkforceModel.from_dir(spark, data_dir, as_of)
-    return publish_bi_exports(model.wide, model.monthly, model.clean_dimensions, model.bi,
-                              marts.bi_monthly_fact(model.monthly),
-                              work_path(spark, "exports"))
+    with Releases(spark, work_path(spark, "exports")).new() as folder:
+        write_table(model.wide, f"{folder}/wide")
+        wide = spark.read.schema(model.wide.schema).parquet(f"{folder}/wide")
+        monthly = attrition.monthly_attrition(wide)
+        return publish_bi_exports(wide, monthly, model.clean_dimensions, marts.bi_employee_fact(wide),
+                                  marts.bi_monthly_fact(monthly), folder)
 
 
 def rebuild_workforce_model_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF

@@ -22,7 +22,7 @@ def stream_current_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current employee table after streaming the whole feed onto the base extract."""
     table_dir = scratch_path(spark, "current-employees")
     current.run_current_employees(read_raw_employees(spark, data_dir),
-                                  stream_source_path(data_dir, "employee_feed"),
+                                  stream_source_path(spark, data_dir, "employee_feed"),
                                   table_dir, f"{table_dir}/_checkpoint")
     return current.current_state(spark, table_dir)
 
@@ -30,7 +30,7 @@ def stream_current_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw employee rows appended by streaming every CSV drop line."""
     table_dir = scratch_path(spark, "extract-ingest")
-    extract.run_extract_ingest(spark, stream_source_path(data_dir, "extract_lines"),
+    extract.run_extract_ingest(spark, stream_source_path(spark, data_dir, "extract_lines"),
                                table_dir, f"{table_dir}/_checkpoint")
     rows = extract.ingested_rows(spark, table_dir)
     if rows is None:
@@ -44,7 +44,7 @@ def stream_monthly_attrition(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     """Monthly attrition of the current employee table after streaming the whole feed."""
     table_dir = scratch_path(spark, "monthly-attrition")
     monthly.run_monthly_attrition(read_raw_employees(spark, data_dir),
-                                  stream_source_path(data_dir, "employee_feed"),
+                                  stream_source_path(spark, data_dir, "employee_feed"),
                                   table_dir, f"{table_dir}/_checkpoint", as_of)
     return monthly.latest_monthly(spark, table_dir)
 

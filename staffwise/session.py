@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "staffwise", master: str | None = None,
@@ -69,3 +69,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A stable folder path under the checkpoint folder, reused across runs."""
     return f"{checkpoint_dir(spark)}/staffwise/{name}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the work folder and read back, which cuts its lineage and shows its real size."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,10 +2,10 @@
 
 * ``read_table`` - full scan of a stored table (Parquet folder or file, or a
   catalog table), with an optional declared schema.
-* ``read_raw_csv`` - the HR CSV extract, by position into the declared 36-column
-  schema; quoted empty fields stay empty text, unquoted empty fields are null.
+* ``read_raw_csv`` - the HR CSV extract in its declared 36-column schema; quoted
+  empty fields stay empty text, unquoted empty fields are null.
 * ``read_jdbc`` - a partitioned JDBC read for extracts kept in a database.
-* ``replace_table`` - overwrite a stored table, so reruns are idempotent.
+* ``write_table`` - a new Parquet table and its row count.
 * ``export_csv`` / ``read_csv_export`` - BI exports with a header row that
   read back to exactly the rows written (untrimmed text, empty text distinct
   from null, doubled quotes).
@@ -13,25 +13,22 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 from staffwise.schemas import RAW_SCHEMA
+from staffwise.sources.files import path_exists
 
 # A null marker that never occurs in data: with it, an unquoted empty CSV field
 # reads as null and a quoted empty field ("") reads as empty text.
 _NULL_MARKER = "\u0000<null>\u0000"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Path of table ``name`` under ``data_dir``: ``name.parquet`` if present, else ``name``."""
-    data_dir = data_dir.rstrip("/")
-    candidate = f"{data_dir}/{name}.parquet"
-    if "://" in data_dir or os.path.exists(candidate):
-        return candidate
-    return f"{data_dir}/{name}"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``data_dir``: the folder ``name`` if only that exists, else ``name.parquet``."""
+    folder = f"{data_dir.rstrip('/')}/{name}"
+    file = f"{folder}.parquet"
+    return folder if not path_exists(spark, file) and path_exists(spark, folder) else file
 
 
 def read_table(spark: SparkSession, data_dir: str | None, name: str,
@@ -48,7 +45,7 @@ def read_table(spark: SparkSession, data_dir: str | None, name: str,
             reader = spark.read
             if schema is not None:
                 reader = reader.schema(schema)
-            df = reader.parquet(table_path(data_dir, name))
+            df = reader.parquet(table_path(spark, data_dir, name))
     except Exception:
         if missing_ok and schema is not None:
             return spark.createDataFrame([], schema)
@@ -57,24 +54,28 @@ def read_table(spark: SparkSession, data_dir: str | None, name: str,
 
 
 def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA,
-                 strict: bool = True) -> DataFrame:
-    """Load HR CSV files with a header into the declared schema, by position.
+                 line_break: str = "\n") -> DataFrame:
+    """HR CSV files whose header names the columns of the declared schema, in order.
 
-    ``strict`` fails the load on a malformed record, as a bulk database load
+    Every value is read exactly, line breaks inside quotes included, so each file is
+    one task.  A malformed record or another header fails the load, as a bulk database load
     would; CSV drop files with bad lines go through
     :func:`staffwise.operators.extract.parse_extract_lines` instead.
     """
+    return _exact_csv(spark, schema).option("enforceSchema", False).option("lineSep", line_break).csv(path)
+
+
+def _exact_csv(spark: SparkSession, schema: T.StructType) -> DataFrameReader:
     return (
         spark.read.schema(schema)
         .option("header", True)
-        .option("enforceSchema", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", _NULL_MARKER)
+        .option("multiLine", True)  # text may hold line breaks
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
-        .csv(path)
+        .option("mode", "FAILFAST")
     )
 
 
@@ -98,16 +99,9 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
     return reader.load()
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Overwrite the Parquet table at ``path`` with ``df``; return the rows written.
-
-    The count is read back from the written files' footers, so the data is not
-    recomputed to count it.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_table(df: DataFrame, path: str) -> int:
+    """Write ``df`` as a new Parquet table; return the rows written, counted in the files' footers."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
 
@@ -134,15 +128,4 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export written by :func:`export_csv` back with its schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", _NULL_MARKER)
-        .option("multiLine", True)  # text may hold line breaks
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return _exact_csv(spark, schema).csv(path)

@@ -10,36 +10,16 @@ shared storage the cluster mounts.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from staffwise.sources.files import file_names, is_file, path_exists
 from staffwise.sources.tables import table_path
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Batch ids under ``root`` whose version finished writing, ascending."""
-    if not path_exists(spark, root):
-        return []
-    fs, hpath = _fs(spark, root)
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            if path_exists(spark, f"{root}/{name}/_SUCCESS"):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    names = [x for x in file_names(spark, root) if x.startswith("batch=")]
+    return sorted(int(x.split("=", 1)[1]) for x in names if path_exists(spark, f"{root}/{x}/_SUCCESS"))
 
 
 def version_path(root: str, batch_id: int) -> str:
@@ -57,10 +37,8 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
     return ids[-1] if ids else None
 
 
-def stream_source_path(data_dir: str, name: str) -> str:
+def stream_source_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """A path the file stream source accepts for table ``name``: its folder, or a
     glob matching exactly its single file."""
-    path = table_path(data_dir, name)
-    if "://" not in path and os.path.isfile(path):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    path = table_path(spark, data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path

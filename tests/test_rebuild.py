@@ -9,6 +9,7 @@ from frames import spark_rows
 from staffwise.operators import kpis, quality
 from staffwise.plans.model import WorkforceModel, read_raw_employees
 from staffwise.plans.pipeline import rebuild_workforce_model
+from staffwise.sources import Releases
 
 
 def test_failed_rebuild_changes_nothing(spark, small_dir):
@@ -16,12 +17,12 @@ def test_failed_rebuild_changes_nothing(spark, small_dir):
     out = tempfile.mkdtemp(prefix="staffwise-test-") + "/model"
     counts = {r["table_name"]: r["rows"] for r in rebuild_workforce_model(raw, out).collect()}
     assert counts["fact"] == counts["wide"] == 40
-    before = spark_rows(spark.read.parquet(f"{out}/tables/fact"))
+    before = spark_rows(Releases(spark, out).table("tables/fact"))
     with pytest.raises(ValueError):
         rebuild_workforce_model(raw.where("false"), out)
     with pytest.raises(ValueError):
         rebuild_workforce_model(raw.union(raw), out, unique_employees=True)
-    assert spark_rows(spark.read.parquet(f"{out}/tables/fact")) == before
+    assert spark_rows(Releases(spark, out).table("tables/fact")) == before
 
 
 def test_profile_of_an_empty_table_has_every_column(spark, small_dir):
