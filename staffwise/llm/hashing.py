@@ -8,7 +8,6 @@ BASE**position``, brought back to position zero; all arithmetic is modulo 2**64.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +25,16 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, length: int) -> np.ndarray:
-    steps = np.full(length, base, dtype=np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, length: int) -> np.ndarray:
-    """``base`` to the power 0, 1, ... modulo 2**64; at least ``length`` of them."""
-    return _powers(base, 1 << max(22, int(length - 1).bit_length()))
+    """``base`` to the power 0, 1, ... modulo 2**64; at least ``length`` of them, the most asked for so far."""
+    if base not in _POWERS or len(_POWERS[base]) < length:
+        steps = np.full(-(-length >> 18 << 18), base, dtype=np.uint64)
+        steps[0] = 1
+        _POWERS[base] = np.multiply.accumulate(steps)
+    return _POWERS[base]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
