@@ -40,7 +40,7 @@ def default_blank(col: Column | str, label: str) -> Column:
 
 def standardize_gender(sex: Column | str, code: Column | str) -> Column:
     """Female/Male from text starting 'f'/'m', else from code 0/1, else 'Unknown'."""
-    t = F.lower(F.coalesce(F.nullif(F.trim(_col(sex)), F.lit("")), F.lit("x")))
+    t = F.lower(F.trim(_col(sex)))
     g = _col(code)
     return (
         F.when(t.startswith("f"), "Female")

@@ -60,20 +60,23 @@ def team_measures(df: DataFrame, keys: list[str]) -> DataFrame:
     """
     per_employee = df.groupBy(*keys, "employee_id").agg(
         F.max("is_terminated").alias("_left"),
-        F.sum("salary").alias("_sal_sum"), F.count("salary").alias("_sal_n"),
+        F.try_sum("salary").alias("_sal_sum"), F.count("salary").alias("_sal_n"),
+        F.sum(F.col("salary").cast("double")).alias("_sal_rough"),
         F.sum("emp_satisfaction").alias("_sat_sum"), F.count("emp_satisfaction").alias("_sat_n"),
     )
     has_id = F.col("employee_id").isNotNull()
     per_group = per_employee.groupBy(*keys).agg(
         F.count("employee_id").cast("long").alias("headcount"),
         F.count_if(has_id & (F.col("_left") == 1)).cast("long").alias("leavers"),
-        F.sum("_sal_sum").alias("_sal_sum"), F.sum("_sal_n").alias("_sal_n"),
+        # the exact sum, or a rounded one where salaries are too long to add up exactly
+        F.coalesce(F.when(F.count("_sal_sum") == F.count("_sal_rough"), F.try_sum("_sal_sum").cast("double")),
+                   F.sum("_sal_rough")).alias("_sal_sum"), F.sum("_sal_n").alias("_sal_n"),
         F.sum("_sat_sum").alias("_sat_sum"), F.sum("_sat_n").alias("_sat_n"),
     )
     return per_group.select(
         *keys, "headcount", "leavers",
         _percent(F.col("leavers"), F.col("headcount")).alias("attrition_percent"),
-        F.when(F.col("_sal_n") > 0, F.col("_sal_sum").cast("double") / F.col("_sal_n"))
+        F.when(F.col("_sal_n") > 0, F.col("_sal_sum") / F.col("_sal_n"))
         .alias("avg_salary"),
         F.when(F.col("_sat_n") > 0, F.col("_sat_sum").cast("double") / F.col("_sat_n"))
         .alias("avg_satisfaction"),

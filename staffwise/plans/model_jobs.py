@@ -11,6 +11,7 @@ from staffwise.plans.model import DEFAULT_AS_OF, WorkforceModel, event_table
 from staffwise.plans.sql_text import model_ctes
 
 _CTES = model_ctes(DEFAULT_AS_OF)
+_LABELLED_CTES = model_ctes(DEFAULT_AS_OF, "labelled_employees", labelled=True)
 
 
 def hashed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def analytics_wide_table(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     return WorkforceModel.from_dir(spark, data_dir, as_of).wide
 
 
-ANALYTICS_WIDE_TABLE_SQL = _CTES + "SELECT * FROM wide"
+ANALYTICS_WIDE_TABLE_SQL = _LABELLED_CTES + "SELECT * FROM wide"
 
 
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def bi_employee_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return WorkforceModel.from_dir(spark, data_dir).bi
 
 
-BI_EMPLOYEE_FACT_SQL = _CTES + "SELECT * FROM bi"
+BI_EMPLOYEE_FACT_SQL = _LABELLED_CTES + "SELECT * FROM bi"
 
 
 def bi_filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,7 @@ def _filter_report_sql() -> str:
     perf = "nullif(performance_category, 'Unknown') AS performance_category"
     slim = (f"slim AS (SELECT {racedesc}, {employee}, department_id, position_id, {gender}, "
             f"salary, date_of_hire, {perf} FROM wide)")
-    return (_CTES + f", {slim}\nSELECT rule, failing, first_failing FROM ("
+    return (_LABELLED_CTES + f", {slim}\nSELECT rule, failing, first_failing FROM ("
             + " UNION ALL ".join(cols) + ") r ORDER BY o")
 
 
@@ -131,7 +132,7 @@ def orphan_dimension_ids(spark: SparkSession, data_dir: str) -> DataFrame:
                                         model.clean_dimensions)
 
 
-ORPHAN_DIMENSION_IDS_SQL = _CTES + """
+ORPHAN_DIMENSION_IDS_SQL = _LABELLED_CTES + """
 , refs AS (
   SELECT 'department' AS dimension, department_id AS member_id FROM bi
   UNION ALL SELECT 'position', position_id FROM bi

@@ -9,6 +9,7 @@ from staffwise.plans.model import DEFAULT_AS_OF, WorkforceModel
 from staffwise.plans.sql_text import model_ctes
 
 _CTES = model_ctes(DEFAULT_AS_OF)
+_LABELLED_CTES = model_ctes(DEFAULT_AS_OF, "labelled_employees", labelled=True)
 
 
 def monthly_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.headcount(WorkforceModel.from_dir(spark, data_dir).bi_measures)
 
 
-HEADCOUNT_SQL = _CTES + "SELECT count(DISTINCT employee_id) AS headcount FROM bi"
+HEADCOUNT_SQL = _LABELLED_CTES + "SELECT count(DISTINCT employee_id) AS headcount FROM bi"
 
 
 def overall_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +98,14 @@ def workforce_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.workforce_averages(WorkforceModel.from_dir(spark, data_dir).bi_measures)
 
 
-WORKFORCE_AVERAGES_SQL = _CTES + """
+WORKFORCE_AVERAGES_SQL = _LABELLED_CTES + """
 SELECT CAST(avg(salary) AS DOUBLE) AS avg_salary,
   CAST(avg(tenure_years) AS DOUBLE) AS avg_tenure_years,
   CAST(avg(emp_satisfaction) AS DOUBLE) AS avg_satisfaction FROM bi"""
 
 
 def _composition_sql(column: str, name: str) -> str:
-    return _CTES + f"""
+    return _LABELLED_CTES + f"""
 SELECT {column} AS {name}, headcount,
   CAST(headcount AS DOUBLE) / CAST(sum(headcount) OVER () AS DOUBLE) AS share
 FROM (SELECT {column}, count(DISTINCT employee_id) AS headcount FROM bi GROUP BY {column}) g"""
@@ -156,7 +157,7 @@ def manager_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.manager_scorecard(model.bi_lean, model.clean_dimensions)
 
 
-MANAGER_SCORECARD_SQL = _CTES + _SCORECARD_CTE + "SELECT * FROM scorecard"
+MANAGER_SCORECARD_SQL = _LABELLED_CTES + _SCORECARD_CTE + "SELECT * FROM scorecard"
 
 
 def manager_drill_through(spark: SparkSession, data_dir: str, manager: str | None = None
@@ -167,7 +168,7 @@ def manager_drill_through(spark: SparkSession, data_dir: str, manager: str | Non
         kpis.manager_scorecard(model.bi_lean, model.clean_dimensions), manager)
 
 
-MANAGER_DRILL_THROUGH_SQL = _CTES + _SCORECARD_CTE + """
+MANAGER_DRILL_THROUGH_SQL = _LABELLED_CTES + _SCORECARD_CTE + """
 SELECT * FROM scorecard WHERE manager_name IS NOT NULL
 ORDER BY headcount DESC, manager_name ASC LIMIT 1"""
 
@@ -178,7 +179,7 @@ def slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.slice_kpis(model.bi_lean, model.clean_dimensions)
 
 
-SLICE_KPIS_SQL = _CTES + f"""
+SLICE_KPIS_SQL = _LABELLED_CTES + f"""
 , long AS (
   SELECT 'department' AS dimension, department_id AS member_id, * FROM bi
   UNION ALL SELECT 'position', position_id, * FROM bi
@@ -196,7 +197,7 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.overview_kpis(model.bi_measures, model.monthly)
 
 
-OVERVIEW_KPIS_SQL = _CTES + """
+OVERVIEW_KPIS_SQL = _LABELLED_CTES + """
 SELECT (SELECT count(DISTINCT employee_id) FROM bi) AS headcount,
   (SELECT CASE WHEN sum(employees_start) > 0 THEN 100.0 * CAST(sum(employees_left) AS DOUBLE)
                / CAST(sum(employees_start) AS DOUBLE) END FROM monthly) AS attrition_percent,
@@ -213,7 +214,7 @@ def top_attrition_managers(spark: SparkSession, data_dir: str, k: int = 10, min_
         kpis.manager_scorecard(model.bi_lean, model.clean_dimensions), k, min_team)
 
 
-TOP_ATTRITION_MANAGERS_SQL = _CTES + _SCORECARD_CTE + """
+TOP_ATTRITION_MANAGERS_SQL = _LABELLED_CTES + _SCORECARD_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY attrition_percent DESC NULLS LAST, headcount DESC,
     manager_name ASC NULLS LAST) AS INTEGER) AS rank, *
 FROM scorecard WHERE headcount >= 10

@@ -34,6 +34,9 @@ def test_averages_accept_very_long_salaries(spark):
     bi = spark.createDataFrame([("9" * 30, 1.0, 4.0)], "s string, tenure_years double, emp_satisfaction double")
     bi = bi.withColumn("salary", F.col("s").cast("decimal(38,6)"))
     assert kpis.workforce_averages(bi).first()["avg_salary"] == pytest.approx(1e30)
+    team = spark.createDataFrame([(str(i), "9" * 32, 1) for i in range(3)], "employee_id string, s string, is_terminated int").select(
+        "*", F.col("s").cast("decimal(38,6)").alias("salary"), F.lit(4).alias("emp_satisfaction"), F.lit("a").alias("team"))
+    assert kpis.team_measures(team, ["team"]).first()["avg_salary"] == pytest.approx(1e32)
 
 
 def test_measures_need_no_dimension(spark, small_dir):
