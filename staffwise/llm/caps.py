@@ -31,6 +31,7 @@ CODES = 12
 SHARED_CAPS = 24.0
 VECTORS_PER_DIRECTION = 8
 BLOCK_VECTORS = 1_024
+LEAST_DIMENSIONS = 16
 
 
 class ProductCodes:
@@ -51,26 +52,33 @@ class ProductCode:
     def __init__(self, size: int, vectors: int, similarity: float, seed: int) -> None:
         rng = np.random.default_rng(seed)
         self.side = max(16, math.isqrt(vectors // VECTORS_PER_DIRECTION // CODES) + 1)
-        self.rotation = np.linalg.qr(rng.standard_normal((size, size)))[0]
+        vector_size, size = size, max(size, LEAST_DIMENSIONS)  # halves of few dimensions have too few directions
+        self.rotation = np.linalg.qr(rng.standard_normal((size, size)))[0][:vector_size]
         self.half = size // 2
         self.codes = [rng.standard_normal((self.side, n)) for n in (self.half, size - self.half)]
         for code in self.codes:
-            code /= np.linalg.norm(code, axis=1, keepdims=True) * math.sqrt(2) if code.shape[1] else 1
+            code /= np.linalg.norm(code, axis=1, keepdims=True) * math.sqrt(2)
         self.height = self._height(size, similarity)
 
     def _height(self, size: int, similarity: float) -> float:
-        """The height at which vectors just similar enough share ``SHARED_CAPS`` caps of all codes on average."""
-        steps = np.linspace(0, 9, 3000)
-        density = np.exp(-steps ** 2 / 2) / math.sqrt(2 * math.pi) * (steps[1] - steps[0])
-        spread = math.sqrt(max(1e-12, 1 - similarity ** 2))
-        tail = lambda x: np.array([math.erfc(v / math.sqrt(2)) / 2 for v in x])
-        low, high = 0.0, 8.0
+        """The height at which vectors just similar enough share ``SHARED_CAPS`` caps of all codes on average.
+
+        Seen from a random direction, a unit vector lies at angle t with a density of
+        sin(t) ** (size - 2), and so does, one dimension lower, what the second vector of a
+        pair adds to the first.
+        """
+        angles = np.linspace(0, math.pi, 20_001)
+        first, second = (np.sin(angles) ** (n - 2) for n in (size, size - 1))
+        first, second = first / first.sum(), np.cumsum(second) / second.sum()
+        scores, spread = np.cos(angles), math.sqrt(max(1e-12, 1 - similarity ** 2))
+        low, high = -1.0, 1.0
         for _ in range(40):
             middle = (low + high) / 2
-            above = steps >= middle
-            shared = (density[above] * tail((middle - similarity * steps[above]) / spread)).sum()
+            above = scores >= middle
+            needed = (middle - similarity * scores[above]) / np.maximum(1e-12, spread * np.sin(angles[above]))
+            shared = (first[above] * np.where(needed > 1, 0, np.interp(np.arccos(np.clip(needed, -1, 1)), angles, second))).sum()
             low, high = (middle, high) if CODES * self.side ** 2 * shared > SHARED_CAPS else (low, middle)
-        return low / math.sqrt(size)
+        return low
 
     def caps(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The numbers of all caps that hold each of the unit ``vectors``, sorted."""

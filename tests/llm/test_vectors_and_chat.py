@@ -38,6 +38,18 @@ def test_near_duplicate_vectors(spark, embeddings, vectors):
     assert caps.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+@pytest.mark.parametrize("size,vectors", [(64, 50_000), (64, 500_000_000), (3, 1_000), (1, 10)])
+def test_pairs_share_a_cap_at_any_table_size(size, vectors):
+    rng = np.random.default_rng(5)
+    one, other = rng.standard_normal((2, 600, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    near = 0.9 * one + np.sqrt(1 - 0.9 ** 2) * other / np.maximum(1e-12, np.linalg.norm(other, axis=1, keepdims=True)) if size > 1 else one
+    code = caps.ProductCodes(size, vectors)
+    missed = [len(np.intersect1d(a, b)) == 0 for a, b in zip(code.caps(one), code.caps(near))]
+    assert np.mean(missed) < 0.01
+
+
 def test_nearest_neighbours(spark, embeddings, vectors):
     found = nearest.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0")).collect()
     wide, hits = vectors.astype(float), 0
