@@ -170,47 +170,49 @@ def _build_clean_expressions(run_date: Column) -> tuple[tuple[Column, ...], tupl
     return parse, out
 
 
-def clean_columns(raw: DataFrame, as_of=None) -> DataFrame:
+def clean_columns(raw: DataFrame, as_of=None, by_date: bool = False) -> DataFrame:
     """All fact columns except the row ids, one row per raw row.
 
-    Dates are parsed once in a first projection and reused by tenure and age.
+    Dates are parsed once in a first projection and reused by tenure and age.  Set ``by_date``
+    for results that filter or group by hire or termination: both dates then come out of a
+    one-element explode, below which no filter on them can be pushed, so that they are not
+    parsed again for each mention.
     """
     if isinstance(as_of, Column):
         parse, out = _build_clean_expressions(as_of)
     else:
         parse, out = _clean_expressions(None if as_of is None else str(as_of))
-    parsed = raw.select("*", *parse)
+    if by_date:
+        birth, *dates = parse
+        parsed = raw.select("*", F.inline(F.array(F.struct(*dates)))).select("*", birth)
+    else:
+        parsed = raw.select("*", *parse)
     extra = [c for c in raw.columns if c not in RAW_NAMES]
     return parsed.select(*extra, *out)
 
 
-def raw_row_order(columns: list[str] = RAW_NAMES) -> list[Column]:
-    """Stored row order of the fact: empid as binary text, nulls last, then the other columns.
-
-    Only empid is meaningful; the other columns make ties reproducible.
-    """
-    order = ["empid"] + [c for c in columns if c != "empid"]
-    return [F.col(c).asc_nulls_last() for c in order]
-
-
 def employee_row_ids(raw: DataFrame, id_col: str = "id",
                      num_partitions: int | None = None) -> DataFrame:
-    """Number raw rows 1..n by untrimmed empid (binary text order, nulls last)."""
-    return number_rows(raw, raw_row_order([c for c in RAW_NAMES if c in raw.columns]),
-                       id_col=id_col, num_partitions=num_partitions, split_ties=True)
+    """Number raw rows 1..n by untrimmed empid (binary text order, nulls last).
+
+    Rows of one empid take consecutive ids in any order.
+    """
+    return number_rows(raw, [F.col("empid").asc_nulls_last()], id_col=id_col,
+                       num_partitions=num_partitions, split_ties=True)
 
 
 def clean_employee_fact(raw: DataFrame, as_of=None, with_ids: bool = True,
-                        num_partitions: int | None = None) -> DataFrame:
+                        num_partitions: int | None = None, by_date: bool = False) -> DataFrame:
     """The 28-column clean employee fact, one row per raw row, repeats kept.
 
     ``id`` follows the stored order (untrimmed empid, nulls last) without gaps;
     ``surrogate_id`` is the same numbering.  ``with_ids=False`` skips the
-    numbering (and its shuffle) for consumers that never read the ids.
+    numbering (and its shuffle) for consumers that never read the ids.  ``by_date`` is that of
+    :func:`clean_columns`.
     """
     if not with_ids:
-        out = clean_columns(raw, as_of)
+        out = clean_columns(raw, as_of, by_date)
         return out.select(*[c for c in FACT_COLUMNS if c not in ("id", "surrogate_id")])
     numbered = employee_row_ids(raw, "id", num_partitions)
-    out = clean_columns(numbered, as_of).withColumn("surrogate_id", F.col("id"))
+    out = clean_columns(numbered, as_of, by_date).withColumn("surrogate_id", F.col("id"))
     return out.select(*FACT_COLUMNS)

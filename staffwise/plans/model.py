@@ -58,6 +58,11 @@ class WorkforceModel:
         """The clean fact without row ids, for consumers that never read them."""
         return clean_employee_fact(self.raw, self.as_of, with_ids=False)
 
+    @cached_property
+    def fact_by_date(self) -> DataFrame:
+        """The clean fact without row ids, for results that filter or group by its dates."""
+        return clean_employee_fact(self.raw, self.as_of, with_ids=False, by_date=True)
+
     @cached_property
     def members(self) -> DataFrame:
         return star.dimension_members(self.fact_lean)
@@ -88,13 +93,13 @@ class WorkforceModel:
     def wide_lean(self) -> DataFrame:
         """The analytics table without row ids (same rows)."""
         cols = [c for c in WIDE_COLUMNS if c not in ("id", "surrogate_id")]
-        return self._wide(self.fact_lean).select(*cols)
+        return self._wide(self.fact_by_date).select(*cols)
 
     @cached_property
     def events(self) -> DataFrame:
         """Event features without dimension ids, enough for monthly series."""
         cols = [c for c in FACT_COLUMNS if c not in ("id", "surrogate_id")]
-        return event_table(self.fact_lean.select(*cols))
+        return event_table(self.fact_by_date.select(*cols))
 
     @cached_property
     def monthly(self) -> DataFrame:
@@ -123,4 +128,4 @@ class WorkforceModel:
             if name_col:
                 columns[name_col] = F.col(star.DIMENSIONS[name])
         cols = [c for c in WIDE_COLUMNS if c not in ("id", "surrogate_id")]
-        return marts.bi_employee_fact(event_table(self.fact_lean.withColumns(columns)).select(*cols))
+        return marts.bi_employee_fact(event_table(self.fact_by_date.withColumns(columns)).select(*cols))
