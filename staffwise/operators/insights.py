@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffwise.operators.marts import bi_employee_fact
+
 # Groupings of the termination-reason breakdown: name -> wide-table column.
 REASON_GROUPINGS: dict[str, str] = {
     "department": "department",
@@ -94,3 +96,20 @@ def salary_percentiles_approx(bi: DataFrame, clean_dims: DataFrame, accuracy: in
     return per_dept.join(names, "department_id", "left").select(
         "department", "n", *[F.col("_q")[i].alias(f"p{int(q * 100)}")
                              for i, q in enumerate(QUANTILES)])
+
+
+def manager_influence_study(wide: DataFrame) -> DataFrame:
+    """Each team's leavers against the number to expect from its positions and hire years.
+
+    Over the rows that the BI fact keeps, an employee's risk is the share of leavers among all
+    with the same position and hire year.  ``chance_spread`` is how far a team's leavers
+    typically lie from ``expected_leavers`` by chance alone.
+    """
+    named = wide.withColumn("_named", F.struct("manager_name", "position", F.year("date_of_hire").alias("hired")))
+    cells = bi_employee_fact(named).groupBy("_named").agg(F.count(F.lit(1)).alias("n"), F.sum("is_terminated").alias("left")).select("_named.*", "n", "left")
+    peers = Window.partitionBy("position", "hired")  # one row per manager in each
+    risk = F.sum("left").over(peers) / F.sum("n").over(peers)
+    teams = cells.withColumn("risk", risk).groupBy("manager_name").agg(
+        F.sum("n").alias("team"), F.sum("left").alias("leavers"), F.sum(F.col("n") * F.col("risk")).alias("expected_leavers"),
+        F.sqrt(F.sum(F.col("n") * F.col("risk") * (1 - F.col("risk")))).alias("chance_spread"))
+    return teams.withColumn("ratio", F.when(F.col("expected_leavers") > 0, F.col("leavers") / F.col("expected_leavers")))

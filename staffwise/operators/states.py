@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from staffwise.functions import attrition_flag
+from staffwise.functions import attrition_flag, parse_mixed_date
+from staffwise.operators.attrition import attrition_rates
+from staffwise.operators.features import coerce_dates, event_features
 from staffwise.operators.feed import (
     CONTENT_COLUMNS,
     KEY,
@@ -31,15 +33,15 @@ def _by_key() -> WindowSpec:
     return Window.partitionBy(KEY).orderBy(F.col(PERIOD).asc_nulls_first())
 
 
-def winning_versions(base: DataFrame, feed: DataFrame, period: Column) -> DataFrame:
+def winning_versions(base: DataFrame, feed: DataFrame, period: Column, columns: list[str] | None = None) -> DataFrame:
     """Each version that became an employee's current one, with the period in which it did.
 
     Base rows have a null period, before all others.  A late version that is older than the
-    current one wins nothing.
+    current one wins nothing.  ``columns`` names the record's columns to keep, by default all.
     """
     versions = base_versions(base).withColumn(PERIOD, F.lit(None).cast("long")).unionByName(
         feed_versions(feed, period.cast("long").alias(PERIOD)))
-    payload = [c for c in versions.columns if c not in (KEY, PERIOD)]
+    payload = [c for c in versions.columns if c not in (KEY, PERIOD)] if columns is None else ["_src", "op", *columns]
     best = versions.groupBy(KEY, PERIOD).agg(
         F.max(version_rank()).alias("_rank"), F.max_by(F.struct(*payload), version_rank()).alias("_v"))
     before = F.max("_rank").over(_by_key().rowsBetween(Window.unboundedPreceding, -1))
@@ -99,3 +101,42 @@ def workforce_movements(base: DataFrame, feed: DataFrame) -> DataFrame:
     return months.where((F.col("_month") >= first) & (F.col("_month") <= last) & (F.greatest("opening", "closing") > 0)).select(
         F.format_string("%04d-%02d", F.floor(F.col("_month") / 12), F.col("_month") % 12 + 1).alias("month"),
         "department", "opening", *kinds, "closing")
+
+
+def attrition_revisions(base: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every change of a month's attrition from one publication to the next.
+
+    Monthly attrition is published for the base extract (``published`` is null), then for each
+    month in which records arrived.  No publication is computed as a whole: an employee whose
+    record changed leaves the event month of the former record and enters that of the new
+    one, and running sums of these differences give the figures before and after.
+    """
+    arrived = F.year("received_at") * 12 + F.month("received_at") - 1
+    versions = winning_versions(base, feed, arrived, ["termd", "dateofhire", "dateoftermination", "employmentstatus"])
+    # the explode keeps the dates from being parsed again for each mention
+    dated = versions.select("*", F.inline(F.array(F.struct(
+        parse_mixed_date("dateofhire").alias("date_of_hire"), parse_mixed_date("dateoftermination").alias("date_of_termination"),
+        attrition_flag("termd", "dateoftermination", "employmentstatus").alias("attrition_flag")))))
+    events = event_features(coerce_dates(dated))
+    event = F.when(is_present() & F.col("event_month").isNotNull(), F.struct("event_month", "is_terminated"))
+    states = events.select(KEY, PERIOD, event.alias("_now")).withColumn("_then", F.lag("_now").over(_by_key()))
+
+    def counted(side: str, sign: int) -> Column:
+        return F.struct(F.col(side)["event_month"].alias("event_month"), F.lit(sign).alias("employees"),
+                        (F.col(side)["is_terminated"] * sign).alias("leavers"))
+
+    changes = states.where("NOT _now <=> _then").select(PERIOD, F.inline(F.array(counted("_now", 1), counted("_then", -1))))
+    sums = changes.where("event_month IS NOT NULL").groupBy(PERIOD, "event_month").agg(
+        F.sum("employees").alias("employees"), F.sum("leavers").alias("leavers")).where("employees != 0 OR leavers != 0")
+
+    # one row for each revised month and publication from here on
+    so_far = Window.partitionBy("event_month").orderBy(F.col(PERIOD).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    after = sums.select(PERIOD, "event_month", F.sum("employees").over(so_far).alias("employees_start"), F.sum("leavers").over(so_far).alias("employees_left"),
+                        "employees", "leavers")
+    after = attrition_rates(after).withColumnsRenamed({
+        "employees_start": "new_employees", "employees_left": "new_leavers", "attrition_percent": "new_percent"}).drop("attrition_rate")
+    both = attrition_rates(after.withColumns({
+        "employees_start": F.col("new_employees") - F.col("employees"), "employees_left": F.col("new_leavers") - F.col("leavers")}))
+    published = F.when(F.col(PERIOD).isNotNull(), F.format_string("%04d-%02d", F.floor(F.col(PERIOD) / 12), F.col(PERIOD) % 12 + 1))
+    return both.select(published.alias("published"), "event_month", F.col("employees_start").alias("old_employees"), "new_employees",
+                       F.col("employees_left").alias("old_leavers"), "new_leavers", F.col("attrition_percent").alias("old_percent"), "new_percent")

@@ -116,8 +116,8 @@ class WorkforceModel:
         return marts.bi_employee_fact(self.wide_lean)
 
     @cached_property
-    def bi_measures(self) -> DataFrame:
-        """The BI fact for measures that read no dimension id.
+    def wide_measures(self) -> DataFrame:
+        """The analytics table for measures that read no row or dimension id.
 
         A dimension has every member, null included, so its ids are never null and take
         no part in the BI filter; constants stand for them and save four joins.
@@ -128,4 +128,9 @@ class WorkforceModel:
             if name_col:
                 columns[name_col] = F.col(star.DIMENSIONS[name])
         cols = [c for c in WIDE_COLUMNS if c not in ("id", "surrogate_id")]
-        return marts.bi_employee_fact(event_table(self.fact_by_date.withColumns(columns)).select(*cols))
+        return event_table(self.fact_by_date.withColumns(columns)).select(*cols)
+
+    @cached_property
+    def bi_measures(self) -> DataFrame:
+        """The BI fact for such measures."""
+        return marts.bi_employee_fact(self.wide_measures)

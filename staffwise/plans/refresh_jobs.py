@@ -13,8 +13,10 @@ from staffwise.operators.cleaning import clean_columns
 from staffwise.operators.comparison import changed_values
 from staffwise.operators.extract import good_lines, parse_extract_lines, rejected_lines
 from staffwise.operators.feed import conflicting_base_rows, current_employees
+from staffwise.operators.identity import people_with_several_ids as several_ids
 from staffwise.operators.keys import review_keys
 from staffwise.operators.register import REGISTER_SCHEMA, batch_members, extended_register
+from staffwise.operators.states import attrition_revisions as revisions
 from staffwise.operators.states import snapshot_history
 from staffwise.operators.states import workforce_movements as movements
 from staffwise.plans.extract_jobs import read_extract_lines
@@ -88,6 +90,17 @@ def workforce_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements(read_raw_employees(spark, data_dir), read_feed(spark, data_dir))
 
 
+def attrition_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How later deliveries revised the published monthly attrition."""
+    return revisions(read_raw_employees(spark, data_dir), read_feed(spark, data_dir))
+
+
+def people_with_several_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People recorded under more than one employee id across base extract, CSV drops and record feed."""
+    return several_ids({"in_base": read_raw_employees(spark, data_dir), "in_drops": good_lines(parse_extract_lines(read_extract_lines(spark, data_dir))),
+                        "in_feed": read_feed(spark, data_dir)})
+
+
 def anonymous_workforce_extract(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Employee rows in which nobody can be told from fewer than ``k`` people."""
     return anonymous_extract(WorkforceModel.from_dir(spark, data_dir).events, k)
