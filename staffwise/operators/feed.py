@@ -12,7 +12,7 @@ late arrivals) use :mod:`staffwise.operators.sequences`, chunked by day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staffwise.functions import parse_number
@@ -20,7 +20,6 @@ from staffwise.operators.sequences import (
     neighbour_values,
     ntz_micros,
     prior_maximum,
-    sequence_numbers,
 )
 from staffwise.schemas import RAW_NAMES
 
@@ -41,6 +40,12 @@ def change_day(col: str = "changed_at") -> Column:
     return F.coalesce(F.to_date(F.col(col)), F.lit(_BASE_DAY).cast("date"))
 
 
+def fingerprint(columns: list[str]) -> Column:
+    """128 bits that tell rows with different values in ``columns`` apart, nulls included."""
+    values = [x for c in columns for x in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(*values[::-1]).alias("b"))
+
+
 def _raw_with_key(df: DataFrame) -> list[Column]:
     return [F.col(KEY).alias("empid") if c == "empid" else F.col(c) for c in RAW_NAMES]
 
@@ -119,28 +124,60 @@ def employee_version_history(base: DataFrame, feed: DataFrame) -> DataFrame:
     """Every distinct version of each employee's record with its validity interval.
 
     Neighbouring rows with equal content merge into the first; a deletion ends
-    the version before it and is not a version itself.
+    the version before it and is not a version itself.  Whole records are shuffled
+    once, by employee and day; what a day has to know of the others comes from
+    :func:`_days_of_versions`.
     """
     base_rows = base_versions(base).where(F.col("_src") == "base")
-    rows = base_rows.unionByName(feed_versions(feed)).withColumn(
-        "_content", F.struct(*[F.col(c) for c in CONTENT_COLUMNS]))
-    day = change_day()
-    with_prev = neighbour_values(rows, KEY, VERSION_ORDER, day, ["_content", "op"], "_prev")
-    starts = (F.col("op") != "D") & (
-        F.col("_prevop").isNull() | (F.col("_prevop") == "D")
-        | ~F.col("_prev_content").eqNullSafe(F.col("_content")))
-    events = with_prev.withColumn("_start", starts).where(F.col("_start") | (F.col("op") == "D"))
-    with_next = neighbour_values(events, KEY, VERSION_ORDER, day, ["changed_at"], "_next_",
-                                 forward=True)
-    versions = with_next.where(F.col("_start"))
-    numbered = sequence_numbers(versions, KEY, VERSION_ORDER, day, "version")
-    return numbered.select(
-        F.col(KEY).alias("empid"), "version",
-        F.col("changed_at").alias("valid_from"),
-        F.col("_next_changed_at").alias("valid_to"),
-        F.col("_next_changed_at").isNull().alias("is_current"),
-        *CONTENT_COLUMNS,
-    )
+    rows = base_rows.unionByName(feed_versions(feed)).withColumns({
+        "_day": change_day(), "_print": fingerprint(CONTENT_COLUMNS), "_deleted": F.col("op") == "D"})
+    in_day = Window.partitionBy(KEY, "_day").orderBy(*[F.col(c).asc_nulls_first() for c in _DAY_ORDER])
+    events = rows.join(_days_of_versions(rows, in_day), [KEY, "_day"]).select(
+        "*", F.lag(_state()).over(in_day).alias("_before"),
+    ).withColumn("_start", _starts(F.coalesce("_before", "_day_before"))).where(F.col("_start") | F.col("_deleted"))
+    numbered = events.select(
+        "*", F.coalesce(F.lead("changed_at").over(in_day), F.col("_day_next")).alias("valid_to"),
+        (F.col("_versions_before") + F.count_if("_start").over(in_day)).cast("int").alias("version"))
+    return numbered.where("_start").select(
+        F.col(KEY).alias("empid"), "version", F.col("changed_at").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"), *CONTENT_COLUMNS)
+
+
+_DAY_ORDER = [*VERSION_ORDER, "_deleted", "_print"]
+
+
+def _state() -> Column:
+    return F.struct("_deleted", "_print")
+
+
+def _starts(before: Column) -> Column:
+    """Whether a row begins a version, given the state before it (null if there is none)."""
+    return ~F.col("_deleted") & (before.isNull() | before["_deleted"] | (before["_print"] != F.col("_print")))
+
+
+def _days_of_versions(rows: DataFrame, in_day: WindowSpec) -> DataFrame:
+    """For each employee and day of changes: the state before it, the number of versions that
+    began before it, and the time of the first version or deletion after it.
+
+    Reads no content but its fingerprints.
+    """
+    lean = rows.select(KEY, "_day", *_DAY_ORDER).select(
+        "*", F.lag(_state()).over(in_day).alias("_before"), F.lead("_deleted").over(in_day).isNull().alias("_last"))
+    first, start = F.col("_before").isNull(), _starts(F.col("_before"))
+    days = lean.groupBy(KEY, "_day").agg(
+        F.max(F.when(first, _state())).alias("_first"), F.max(F.when(F.col("_last"), _state())).alias("_end"),
+        F.min("changed_at").alias("_first_at"), F.count_if(~first & start).alias("_more"),
+        F.min(F.when(~first & (start | F.col("_deleted")), F.col("changed_at"))).alias("_more_at"))
+    forward = Window.partitionBy(KEY).orderBy("_day")
+    days = days.select("*", F.lag("_end").over(forward).alias("_day_before")).select(
+        KEY, "_day", "_day_before", "_more", "_first_at", "_more_at", F.col("_first._deleted").alias("_deleted"), F.col("_first._print").alias("_print"))
+    start = _starts(F.col("_day_before"))
+    days = days.select(KEY, "_day", "_day_before", (F.col("_more") + start.cast("int")).alias("_begun"),
+                       F.when(start | F.col("_deleted"), F.col("_first_at")).otherwise(F.col("_more_at")).alias("_event_at"))
+    earlier = forward.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(KEY).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(KEY, "_day", "_day_before", F.coalesce(F.sum("_begun").over(earlier), F.lit(0)).alias("_versions_before"),
+                       F.min("_event_at").over(later).alias("_day_next"))
 
 
 def department_transfers(feed: DataFrame) -> DataFrame:

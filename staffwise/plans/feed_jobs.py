@@ -9,7 +9,8 @@ from staffwise.operators import feed as feed_ops
 from staffwise.plans.model import read_raw_employees
 from staffwise.plans.sql_text import sql_parse_number
 from staffwise.schemas import FEED_SCHEMA, RAW_NAMES
-from staffwise.sources import read_table
+from staffwise.session import work_path
+from staffwise.sources import publish_tables, read_table
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +45,9 @@ FROM base WHERE k NOT IN (SELECT k FROM fl)"""
 
 
 def employee_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct version of each employee's raw record with its validity interval."""
-    return feed_ops.employee_version_history(read_raw_employees(spark, data_dir),
-                                             read_feed(spark, data_dir))
+    """Publish and return every distinct version of each employee's raw record with its validity interval."""
+    history = feed_ops.employee_version_history(read_raw_employees(spark, data_dir), read_feed(spark, data_dir))
+    return publish_tables(spark, work_path(spark, "version-history"), {"history": history}).table("history")
 
 
 def _history_sql() -> str:
