@@ -8,6 +8,9 @@ is cut into batches or in which order files arrive: a late, older version
 never replaces a newer one, and re-sent or repeated rows change nothing.
 Deletions are kept as tombstones so that a late older version cannot revive
 a deleted employee.
+
+Every batch rewrites the table, so batches are cut by size: a backlog takes at most
+``MOST_BATCHES`` or so, however many files it has, and the work grows with the feed alone.
 """
 
 from __future__ import annotations
@@ -18,9 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffwise.operators.feed import base_versions, current_rows, feed_versions, latest_versions
 from staffwise.schemas import FEED_SCHEMA
+from staffwise.sources.files import total_size
 from staffwise.streaming.storage import latest_version, version_path, write_version
 
 INITIAL_BATCH = -1
+SMALLEST_BATCH = 256 << 20  # bytes of feed files
+MOST_BATCHES = 8
 
 
 def state_root(table_dir: str) -> str:
@@ -55,21 +61,29 @@ def current_state(spark: SparkSession, table_dir: str, batch_id: int | None = No
     return current_rows(spark.read.parquet(version_path(root, version)))
 
 
+def batch_size(spark: SparkSession, feed_source: str, table_dir: str) -> int:
+    """Bytes of feed files worth a rewrite of the table: as many as it has, or a fixed share of a larger feed."""
+    root = state_root(table_dir)
+    table = total_size(spark, version_path(root, latest_version(spark, root)))
+    return max(SMALLEST_BATCH, table, total_size(spark, feed_source) // MOST_BATCHES)
+
+
 def run_current_employees(base: DataFrame, feed_source: str, table_dir: str,
-                          checkpoint: str, max_files_per_trigger: int = 1,
+                          checkpoint: str, max_files_per_trigger: int | None = None,
                           after: Callable[[SparkSession, DataFrame, int], None] | None = None,
                           available_now: bool = True):
     """Start (or resume) the upsert stream; with ``available_now`` run until the feed is drained.
 
     Progress lives in ``checkpoint``: after a stop, a restart continues with the
     first file not yet committed, and a batch that was written but not
-    committed is rewritten identically.
+    committed is rewritten identically.  A batch takes files up to :func:`batch_size`, or
+    ``max_files_per_trigger`` files.
     """
     spark = base.sparkSession
     initialise(base, table_dir)
-    stream = (spark.readStream.schema(FEED_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(feed_source))
+    limit = (("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger
+             else ("maxBytesPerTrigger", batch_size(spark, feed_source, table_dir)))
+    stream = spark.readStream.schema(FEED_SCHEMA).option(*limit).parquet(feed_source)
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: upsert_batch(df, bid, table_dir, after))
               .option("checkpointLocation", checkpoint))

@@ -32,7 +32,7 @@ def monthly_from_current(current: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def run_monthly_attrition(base: DataFrame, feed_source: str, table_dir: str, checkpoint: str,
-                          as_of=DEFAULT_AS_OF, max_files_per_trigger: int = 1,
+                          as_of=DEFAULT_AS_OF, max_files_per_trigger: int | None = None,
                           available_now: bool = True):
     """Stream the feed into the current table and rewrite the monthly table every batch."""
     def refresh(spark: SparkSession, current: DataFrame, batch_id: int) -> None:

@@ -34,16 +34,22 @@ def test_versions_follow_each_other_within_and_across_days(spark):
                    (3, "01-03 08:00", "01-03 09:00", False, "NY", None), (4, "01-09 08:00", "", True, "NY", None)]
 
 
-def test_history_shuffles_whole_records_once(spark, small_dir):
-    feed = feed_jobs.read_feed(spark, small_dir)
-    history = feed_ops.employee_version_history(feed_jobs.read_raw_employees(spark, small_dir).where("false"), feed)
-    plan, exchanged = history._jdf.queryExecution().executedPlan(), 0
-    nodes = [plan.initialPlan() if plan.nodeName().startswith("AdaptiveSparkPlan") else plan]
+def _shuffled(df):
+    """The column types of each shuffle in the plan of ``df``."""
+    plan = df._jdf.queryExecution().executedPlan()
+    nodes, found = [plan.initialPlan() if plan.nodeName().startswith("AdaptiveSparkPlan") else plan], []
     while nodes:
         node = nodes.pop()
-        exchanged += node.nodeName() == "Exchange" and node.output().size() > 35
+        if node.nodeName() == "Exchange":
+            found.append([node.output().apply(i).dataType().catalogString() for i in range(node.output().size())])
         nodes += [node.children().apply(i) for i in range(node.children().size())]
-    assert exchanged == 1
+    return found
+
+
+def test_history_shuffles_whole_records_once(spark, small_dir):
+    feed = feed_jobs.read_feed(spark, small_dir)
+    history = feed_ops.employee_version_history(feed_jobs.read_raw_employees(spark, small_dir).where("false"), feed)
+    assert sum(len(types) > 35 for types in _shuffled(history)) == 1
 
 
 def test_history_table_is_written(spark, small_dir):
