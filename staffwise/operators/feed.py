@@ -4,7 +4,7 @@ Every delivered row is a whole version of one employee's raw record.  The key
 is ``empid`` with spaces trimmed; versions of one employee are ordered by
 ``changed_at``, then ``received_at``, ``source_file`` and ``record_no``.
 
-Latest-version selection is an aggregate (``max_by``), which combines on every
+Latest-version selection is an aggregate (``max``), which combines on every
 partition before the shuffle, so a key carrying a large share of the rows
 costs no more than any other.  Sequences (history, transfers, pay changes,
 late arrivals) use :mod:`staffwise.operators.sequences`, chunked by day.
@@ -103,10 +103,11 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     Idempotent and order-free: reducing again with the same or older rows
     changes nothing, which makes it safe for replayed micro-batches.
     """
-    payload = [c for c in versions.columns if c != KEY]
-    reduced = versions.groupBy(KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in payload]), version_rank()).alias("_v"))
-    return reduced.select(KEY, *[F.col("_v")[c].alias(c) for c in payload])
+    rest = [c for c in versions.columns if c not in (KEY, "empid", *VERSION_ORDER)]
+    newest = F.max(F.struct(version_rank().alias("_rank"), *rest))  # the rank holds the version order once
+    return versions.groupBy(KEY).agg(newest.alias("_v")).select(
+        KEY, *[F.col(KEY if c == "empid" else f"_v._rank.{c}" if c in VERSION_ORDER else f"_v.{c}").alias(c)
+               for c in versions.columns if c != KEY])
 
 
 def current_rows(latest: DataFrame) -> DataFrame:
