@@ -50,16 +50,22 @@ def _raw_with_key(df: DataFrame) -> list[Column]:
     return [F.col(KEY).alias("empid") if c == "empid" else F.col(c) for c in RAW_NAMES]
 
 
+def _base_keys(base: DataFrame, *values: Column) -> DataFrame:
+    """The keys of the base extract, whether rows of each differ, and other aggregates of them."""
+    keyed = base.select(employee_key().alias(KEY), *RAW_NAMES, fingerprint(CONTENT_COLUMNS).alias("_print"))
+    return keyed.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+        (F.min("_print") != F.max("_print")).alias("_conflict"), *values)
+
+
 def base_versions(base: DataFrame) -> DataFrame:
     """One row per key of the base extract: its record, or a conflict marker.
 
     Exact repeats count once; a key with two different rows becomes a
     ``conflict`` row, which hides the key until a feed version arrives.
     """
-    keyed = base.select(employee_key().alias(KEY), *RAW_NAMES).where(F.col(KEY).isNotNull())
     row = F.struct(*[F.col(c) for c in CONTENT_COLUMNS])
-    per_key = keyed.groupBy(KEY).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    single = F.col("_lo").eqNullSafe(F.col("_hi"))
+    per_key = _base_keys(base, F.min(row).alias("_lo"))
+    single = ~F.col("_conflict")
     return per_key.select(
         KEY,
         F.when(single, F.lit("base")).otherwise(F.lit("conflict")).alias("_src"),
@@ -75,7 +81,7 @@ def base_versions(base: DataFrame) -> DataFrame:
 def conflicting_base_rows(base: DataFrame) -> DataFrame:
     """The different rows of each key that has several in the base extract; such keys have no base version."""
     keyed = base.select(employee_key().alias(KEY), *RAW_NAMES)
-    conflicts = base_versions(base).where(F.col("_src") == "conflict").select(KEY)
+    conflicts = _base_keys(base).where("_conflict").select(KEY)
     return keyed.join(conflicts, KEY, "left_semi").select(*RAW_NAMES).distinct()
 
 

@@ -55,3 +55,8 @@ def test_history_shuffles_whole_records_once(spark, small_dir):
 def test_history_table_is_written(spark, small_dir):
     history = feed_jobs.employee_version_history(spark, small_dir)
     assert Releases(spark, work_path(spark, "version-history")).table("history").count() == history.count() > 0
+
+
+def test_base_rows_are_shuffled_in_one_copy(spark, small_dir):
+    shuffled = _shuffled(feed_ops.base_versions(feed_jobs.read_raw_employees(spark, small_dir)))
+    assert sum("employee_name" in t for types in shuffled for t in types) == 1
