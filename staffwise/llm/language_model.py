@@ -49,16 +49,32 @@ def group_of(ids: np.ndarray) -> np.ndarray:
     return np.where(ids < SHARED, ids, SHARED + np.sqrt(np.maximum(ids - SHARED, 0)).astype(np.int64))
 
 
-def _summed(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids, and the sum of the rows of each."""
+def _summed(ids: np.ndarray, rows: np.ndarray, of: np.ndarray | None = None, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, and the sum of the rows of each; rows have an even number of 32-bit floats.
+
+    With ``of`` and ``times``, the row of the i-th id is ``times[i] * rows[of[i]]``.
+    Most ids have a single row, which needs no sum.  For the others, complex numbers hold two
+    floats each, which halves the number of sums.
+    """
+    def chosen(at: np.ndarray) -> np.ndarray:
+        return rows.take(at, axis=0) if of is None else rows.take(of[at], axis=0) * times[at, None]
+
     order = np.argsort(ids)
     ids = ids[order]
     starts = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
-    return ids[starts], np.add.reduceat(rows[order], starts, axis=0)
+    counts = np.diff(np.append(starts, len(ids)))
+    sums, several = chosen(order[starts]), counts > 1
+    if several.any():
+        repeated = chosen(order[np.repeat(several, counts)]).view(np.complex64)
+        sums[several] = np.add.reduceat(repeated, np.cumsum(counts[several]) - counts[several], axis=0).view(np.float32)
+    return ids[starts], sums
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    x = np.clip(x, -30, 30)
+    np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 class WordVectors:
@@ -87,32 +103,39 @@ class WordVectors:
         self.table[self.words:self.maps, DIMENSIONS] = np.log(counts / totals[groups])
         self.table[:, -1] = 1
 
-    def _ahead(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
-        """The vectors predicted after two ids, with a one for the bias."""
-        maps = self.table[self.maps:, :DIMENSIONS]
-        ahead = np.ones((len(far), DIMENSIONS + 1), dtype=np.float32)
-        ahead[:, :-1] = self.table[far, :DIMENSIONS] @ maps[:DIMENSIONS] + self.table[near, :DIMENSIONS] @ maps[DIMENSIONS:]
+    def _context(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """The vectors of two ids side by side."""
+        return np.concatenate([self.table.take(x, axis=0)[:, :DIMENSIONS] for x in (far, near)], axis=1)
+
+    def _ahead(self, context: np.ndarray) -> np.ndarray:
+        """The vectors predicted after two ids, with a one for the bias and a zero for the squared slopes."""
+        ahead = np.zeros((len(context), DIMENSIONS + 2), dtype=np.float32)
+        ahead[:, :DIMENSIONS] = context @ self.table[self.maps:, :DIMENSIONS]
+        ahead[:, DIMENSIONS] = 1
         return ahead
 
     def _step(self, ids: np.ndarray, slopes: np.ndarray, rate: float) -> None:
-        own = self.table[ids]
-        own[:, -1] += np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
-        own[:, :slopes.shape[1]] -= rate * slopes / np.sqrt(own[:, -1:])
+        """``slopes`` of the vectors, or of whole rows with a zero for the squared slopes."""
+        own, width = self.table.take(ids, axis=0), slopes.shape[1]
+        own[:, -1] += np.einsum("ij,ij->i", slopes, slopes) / min(width, DIMENSIONS + 1)
+        own[:, :width] -= slopes * (rate / np.sqrt(own[:, -1:]))
         self.table[ids] = own
 
     def learn(self, far: np.ndarray, near: np.ndarray, ids: np.ndarray, rate: float, rng: np.random.Generator) -> None:
         """One step of noise-contrastive estimation on ids that followed two others."""
-        table, groups, width = self.table, group_of(ids), DIMENSIONS + 1
-        ahead = self._ahead(far, near)
+        table, groups = self.table, group_of(ids)
+        context = self._context(far, near)
+        ahead = self._ahead(context)
         # the group, against groups drawn by frequency for the whole batch
         drawn = np.minimum(np.searchsorted(np.cumsum(self.group_share), rng.random(GROUP_NOISE)), len(self.group_share) - 1)
         shift = np.log(GROUP_NOISE * self.group_share)
-        noise = table[self.groups + drawn, :width]
-        true = table[self.groups + groups, :width]
+        noise = table[self.groups + drawn]
+        true = table.take(self.groups + groups, axis=0)
         off = _sigmoid(np.einsum("ij,ij->i", ahead, true) - shift[groups]) - 1
         noise_off = _sigmoid(ahead @ noise.T - shift[drawn])
         back = off[:, None] * true + noise_off @ noise
-        targets, slopes = [self.groups + groups, self.groups + drawn], [off[:, None] * ahead, noise_off.T @ ahead]
+        rows = np.concatenate([ahead, noise_off.T @ ahead])  # slopes are multiples of these
+        targets, of, times = [self.groups + groups, self.groups + drawn], [np.arange(len(rows))], [off, np.ones(GROUP_NOISE, dtype=np.float32)]
         # the word in its group, against others of the group drawn evenly
         own = np.flatnonzero(ids > SHARED)  # the first own word is alone in its group
         if len(own):
@@ -121,38 +144,44 @@ class WordVectors:
             count = np.minimum(2 * root + 1, self.size - SHARED - first)
             others = (first + SHARED)[:, None] + (rng.random((len(own), WORD_NOISE)) * count[:, None]).astype(np.int64)
             asked = self.words + np.concatenate([ids[own][:, None], others], axis=1)
-            vectors = table[asked, :width]
-            off = _sigmoid(np.einsum("ijk,ik->ij", vectors, ahead[own]) - np.log(WORD_NOISE / count)[:, None].astype(np.float32))
+            vectors, own_ahead = table.take(asked, axis=0), ahead.take(own, axis=0)
+            off = _sigmoid(np.einsum("ijk,ik->ij", vectors, own_ahead) - np.log(WORD_NOISE / count)[:, None].astype(np.float32))
             off[:, 0] -= 1
             back[own] += np.einsum("ij,ijk->ik", off, vectors)
             targets.append(asked.ravel())
-            slopes.append((off[:, :, None] * ahead[own][:, None, :]).reshape(-1, width))
+            of.append(np.repeat(own, 1 + WORD_NOISE))
+            times.append(off.ravel())
         back = back[:, :DIMENSIONS]
         maps = table[self.maps:, :DIMENSIONS]
-        before = np.concatenate([table[far, :DIMENSIONS].T @ back, table[near, :DIMENSIONS].T @ back])
-        context = _summed(np.concatenate([far, near]), np.concatenate([back @ maps[:DIMENSIONS].T, back @ maps[DIMENSIONS:].T]))
-        self._step(*_summed(np.concatenate(targets), np.concatenate(slopes)), rate)
-        self._step(*context, rate)
+        before = context.T @ back
+        seen = _summed(np.concatenate([far, near]), np.concatenate([back @ maps[:DIMENSIONS].T, back @ maps[DIMENSIONS:].T]))
+        self._step(*_summed(np.concatenate(targets), rows, np.concatenate(of), np.concatenate(times)), rate)
+        self._step(*seen, rate)
         self._step(np.arange(self.maps, len(table)), before, rate)
 
     def log_probabilities(self, far: np.ndarray, near: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """log10 P(id | the two before)."""
-        width, groups, ahead = DIMENSIONS + 1, group_of(ids), self._ahead(far, near)
+        groups, ahead = group_of(ids), self._ahead(self._context(far, near))
         logs = np.zeros(len(ids))
 
         def add(rows: np.ndarray | slice, targets: np.ndarray, chosen: np.ndarray) -> None:
             scores = ahead[rows] @ targets.T
-            scores -= scores.max(axis=1, keepdims=True)
             own = scores[np.arange(len(chosen)), chosen]
-            logs[rows] += own - np.log(np.exp(scores, out=scores).sum(axis=1))
+            sums = np.exp(scores, out=scores) @ np.ones(len(targets), dtype=np.float32)
+            if 1e-30 < sums.min() and sums.max() < np.inf:
+                logs[rows] += own - np.log(sums)
+            else:  # scores this far from zero have to be shifted first
+                scores = ahead[rows] @ targets.T
+                top = scores.max(axis=1)
+                logs[rows] += own - top - np.log(np.exp(scores - top[:, None]).sum(axis=1))
 
         for i in range(0, len(ids), SCORED_AT_ONCE):
-            add(slice(i, i + SCORED_AT_ONCE), self.table[self.groups:self.words, :width], groups[i:i + SCORED_AT_ONCE])
+            add(slice(i, i + SCORED_AT_ONCE), self.table[self.groups:self.words], groups[i:i + SCORED_AT_ONCE])
         order = np.argsort(groups, kind="stable")
         bounds = np.searchsorted(groups[order], np.arange(SHARED, self.words - self.groups + 1))
         for root in np.flatnonzero(np.diff(bounds)).tolist():
             first = SHARED + root * root
-            targets = self.table[self.words + first:min(self.words + first + 2 * root + 1, self.maps), :width]
+            targets = self.table[self.words + first:min(self.words + first + 2 * root + 1, self.maps)]
             for i in range(bounds[root], bounds[root + 1], SCORED_AT_ONCE):
                 rows = order[i:min(i + SCORED_AT_ONCE, bounds[root + 1])]
                 add(rows, targets, ids[rows] - first)
@@ -167,12 +196,27 @@ class Vocabulary:
     counts: np.ndarray
     own_id: np.ndarray  # 0 if a word shares the id of its ending
 
+    def __post_init__(self):
+        """Hashes are spread evenly, so their first bits nearly tell their places."""
+        self.shift = 64 - max(1, 2 * len(self.hashes)).bit_length()
+        buckets = self._bucket(self.hashes)
+        self.starts = np.searchsorted(buckets, np.arange(1 << 64 - self.shift)).astype(np.int32)
+        self.longest = int(np.bincount(buckets).max()) if len(buckets) else 0
+
+    def _bucket(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> self.shift) + (1 << 63 - self.shift)
+
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(count, own id) of each word; -1 and 0 if it is not among the frequent ones."""
         if not len(self.hashes):
             return np.full(len(hashes), -1), np.zeros(len(hashes), dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        hit = self.hashes[at] == hashes
+        last = len(self.hashes) - 1
+        at = np.minimum(self.starts.take(self._bucket(hashes)), last)
+        before = np.flatnonzero(self.hashes.take(at) < hashes)
+        for _ in range(self.longest):
+            at[before] = np.minimum(at[before] + 1, last)
+            before = before[self.hashes.take(at[before]) < hashes[before]]
+        hit = self.hashes.take(at) == hashes
         return np.where(hit, self.counts[at], -1), np.where(hit, self.own_id[at], 0)
 
 
@@ -190,8 +234,11 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not parts:
             continue
         hashes, endings = (np.concatenate(x) for x in zip(*parts))
-        found, first, n = np.unique(hashes, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(endings[first]), pa.array(n)], names=["word", "ending", "n"])
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))[:len(hashes)])
+        n = np.diff(np.append(first, len(hashes)))
+        yield pa.RecordBatch.from_arrays([pa.array(hashes[first]), pa.array(endings[order[first]]), pa.array(n)], names=["word", "ending", "n"])
 
 
 def _ids(vocabulary: Vocabulary, rows: np.ndarray, hashes: np.ndarray, endings: np.ndarray, count: int):
