@@ -190,3 +190,14 @@ def test_language_model_tells_many_words_apart(spark):
     ids = np.arange(model.vectors.size)
     assert len(ids) == language_model.SHARED + 2 * n
     assert np.isclose((10.0 ** model.vectors.log_probabilities(np.full_like(ids, 40), np.full_like(ids, 90), ids)).sum(), 1, atol=1e-3)
+
+
+def test_slopes_are_summed_and_words_found():
+    rng = np.random.default_rng(3)
+    ids, of = rng.integers(0, 40, 90), rng.integers(0, 7, 90)
+    rows, times = rng.random((7, 4), dtype=np.float32), rng.random(90, dtype=np.float32)
+    found, sums = language_model._summed(ids, rows, of, times)
+    assert np.allclose(sums, [(rows[of] * times[:, None])[ids == i].sum(axis=0) for i in found], atol=1e-5)
+    hashes = np.sort(rng.integers(-1 << 63, 1 << 63, 500))
+    vocabulary = language_model.Vocabulary(hashes[::2], np.arange(250), np.arange(250))
+    assert vocabulary.look_up(hashes)[0].tolist() == [x for i in range(250) for x in (i, -1)]
