@@ -57,6 +57,11 @@ def _base_keys(base: DataFrame, *values: Column) -> DataFrame:
         (F.min("_print") != F.max("_print")).alias("_conflict"), *values)
 
 
+def _no_delivery() -> list[Column]:
+    """The version order of a base row, which no delivery brought."""
+    return [F.lit(None).cast(t).alias(c) for c, t in zip(VERSION_ORDER, ["timestamp_ntz", "timestamp_ntz", "string", "bigint"])]
+
+
 def base_versions(base: DataFrame) -> DataFrame:
     """One row per key of the base extract: its record, or a conflict marker.
 
@@ -69,9 +74,7 @@ def base_versions(base: DataFrame) -> DataFrame:
     return per_key.select(
         KEY,
         F.when(single, F.lit("base")).otherwise(F.lit("conflict")).alias("_src"),
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          [("changed_at", "timestamp_ntz"), ("received_at", "timestamp_ntz"),
-           ("source_file", "string"), ("record_no", "bigint")]],
+        *_no_delivery(),
         F.lit("U").alias("op"),
         F.col(KEY).alias("empid"),
         *[F.when(single, F.col("_lo")[c]).alias(c) for c in CONTENT_COLUMNS],
@@ -103,17 +106,20 @@ def is_present() -> Column:
     return (F.col("_src") != "conflict") & (F.col("op") != "D")
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame, *values: Column) -> DataFrame:
     """Reduce version rows to one per key: the last feed version, else the base row.
 
     Idempotent and order-free: reducing again with the same or older rows
-    changes nothing, which makes it safe for replayed micro-batches.
+    changes nothing, which makes it safe for replayed micro-batches.  ``values`` are further
+    aggregates of all versions of a key.
     """
     rest = [c for c in versions.columns if c not in (KEY, "empid", *VERSION_ORDER)]
-    newest = F.max(F.struct(version_rank().alias("_rank"), *rest))  # the rank holds the version order once
-    return versions.groupBy(KEY).agg(newest.alias("_v")).select(
+    version = F.struct(version_rank().alias("_rank"), *rest)  # the rank holds the version order once
+    # Made before the aggregate, a version is compared and kept as one value, not column by column.
+    latest = versions.withColumn("_v", version).groupBy(KEY).agg(F.max("_v").alias("_v"), *values)
+    return latest.select(
         KEY, *[F.col(KEY if c == "empid" else f"_v._rank.{c}" if c in VERSION_ORDER else f"_v.{c}").alias(c)
-               for c in versions.columns if c != KEY])
+               for c in versions.columns if c != KEY], *latest.columns[2:])
 
 
 def current_rows(latest: DataFrame) -> DataFrame:
@@ -122,9 +128,17 @@ def current_rows(latest: DataFrame) -> DataFrame:
 
 
 def current_employees(base: DataFrame, feed: DataFrame) -> DataFrame:
-    """Upsert the feed onto the base extract: the current raw record per employee."""
-    versions = base_versions(base).unionByName(feed_versions(feed))
-    return current_rows(latest_versions(versions))
+    """Upsert the feed onto the base extract: the current raw record per employee.
+
+    Base rows and deliveries are reduced together, so whole records are shuffled once.  A key
+    without deliveries whose base rows differ is a conflict, as in :func:`base_versions`.
+    """
+    base_rows = base.select(
+        employee_key().alias(KEY), F.lit("base").alias("_src"), *_no_delivery(), F.lit("U").alias("op"), "empid",
+        *CONTENT_COLUMNS, fingerprint(CONTENT_COLUMNS).alias("_print")).where(F.col(KEY).isNotNull())
+    versions = base_rows.unionByName(feed_versions(feed), allowMissingColumns=True)
+    latest = latest_versions(versions, (F.min("_print") != F.max("_print")).alias("_conflict"))
+    return current_rows(latest.where((F.col("_src") == "feed") | ~F.col("_conflict")))
 
 
 def employee_version_history(base: DataFrame, feed: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Jobs on the employee feed, worked out by hand over records made up for the test."""
 
+import contextlib
+import io
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from staffwise.operators import feed, kpis
+from staffwise.operators.cleaning import clean_employee_fact
 from staffwise.schemas import RAW_COLUMNS
 
 DAY = [datetime(2024, 1, d, 9) for d in range(1, 10)]
@@ -40,6 +43,24 @@ def test_current_employees(spark):
         ("1", "Sales", "100"), ("2", "Legal", "210"), ("4", "Ops", "410"), ("6", "New", None)]
 
 
+def _plan(df):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain()
+    return plan.getvalue()
+
+
+def test_whole_records_move_once(spark):
+    base = _raw(spark, [("1", "Sales", "100"), ("2", "HR", "200")])
+    delivered = _feed(spark, [(1, DAY[1], DAY[1], "U", "2", "Legal", "210")])
+    assert _plan(feed.current_employees(base, delivered)).count("Exchange hashpartitioning") == 1
+
+
+def test_row_numbering_moves_no_unread_columns(spark):
+    fact = clean_employee_fact(_raw(spark, [("2", "HR", "200"), ("1", "Sales", "100")]), "2023-12-31")
+    assert "empid#" in _plan(fact) and "maritaldesc#" not in _plan(fact) and "zip#" not in _plan(fact)
+    assert sorted((r["id"], r["employee_id"]) for r in fact.collect()) == [(1, "1"), (2, "2")]
+
+
 def test_version_history(spark):
     base = _raw(spark, [("1", "IT", "100")])
     delivered = _feed(spark, [
